@@ -91,5 +91,5 @@ def dim_order_time(orders: DataFrame, ts_col: str = "order_date") -> DataFrame:
     With fractional seconds this table grows with the orders, so it is
     numbered block-wise over a range partitioning rather than in one task.
     """
-    numbered = row_numbers(time_rows(orders, ts_col), [F.col("full_time").asc()], "order_time_id")
+    numbered = row_numbers(time_rows(orders, ts_col), [F.col("full_time")], "order_time_id")
     return numbered.select(*S.DIM_ORDER_TIME.names)

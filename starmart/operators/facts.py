@@ -25,14 +25,15 @@ from starmart import schemas as S
 from starmart.functions.calendar import calendar_date, time_of_day_text
 from starmart.functions.money import line_amount, value_band
 
-_BY_ORDER = Window.partitionBy("order_id")
+def _by_order():
+    return Window.partitionBy("order_id")
 
 
 def with_order_quantities(lines: DataFrame) -> DataFrame:
     """Each line with a non-NULL order_id, plus its order's total quantity and line count."""
     return (lines.where(F.col("order_id").isNotNull())
-            .withColumn("total_quantity", F.sum("quantity").over(_BY_ORDER))
-            .withColumn("items_per_order", F.count(F.lit(1)).over(_BY_ORDER)))
+            .withColumn("total_quantity", F.sum("quantity").over(_by_order()))
+            .withColumn("items_per_order", F.count(F.lit(1)).over(_by_order())))
 
 
 def with_line_values(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def order_line_fact(lines: DataFrame, orders: DataFrame, products: DataFrame,
     """
     valued = with_line_values(with_order_quantities(lines), products)
     valued = valued.withColumn(
-        "total_order_price", F.sum("order_price").over(_BY_ORDER).cast(S.MONEY))
+        "total_order_price", F.sum("order_price").over(_by_order()).cast(S.MONEY))
     valued = valued.withColumn("total_order_value", value_band(F.col("total_order_price")))
     fact = valued.join(order_headers(orders, dates, times), "order_id", "inner")
     with_keys = dates is not None and times is not None

@@ -1,14 +1,18 @@
 """Scans over one global ordering of rows, without a single-task window.
 
 An unpartitioned window (ROW_NUMBER() OVER (ORDER BY x)) and a window keyed
-by a hot value both run in one task. These helpers range-partition the rows
-by a total order into blocks of about equal size instead, compute the scan
-inside each block, and carry what each block needs from the blocks before it
-through a table with one row per block, which is small by construction and
-is broadcast.
-
-The order must be total (ties broken down to a unique column), so that block
-contents and positions are the same on every recomputation.
+by a hot value both run in one task. These helpers cut the ordering into
+blocks of about equal size instead: a small sample of the sort keys fixes
+the block bounds, which enter the plan as literals, so every row's block is
+a pure function of its key and is the same on every recomputation (a task
+retried after an executor loss lands its rows in the same blocks). Each
+block is scanned by a window partitioned on the block, and what a block
+needs from the blocks before it travels through a table with one row per
+block, which is broadcast.
+
+Sort keys are ascending and must form a total order (ties broken down to a
+unique column); each key is an atomic, non-NULL value (number, string or
+date). Callers turn descending or nullable keys into such keys first.
 """
 
 from __future__ import annotations
@@ -18,42 +22,77 @@ from pyspark.sql import functions as F
 
 BLOCK = "_seq_block"
 POS = "_seq_pos"
+# Sampled keys per block when fixing the bounds.
+SAMPLE_PER_BLOCK = 40
 
 
-def _blocks(df: DataFrame, order: list[Column], num_blocks: int | None) -> DataFrame:
-    n = num_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn(BLOCK, F.spark_partition_id())
+def _key_struct(keys: list[Column]) -> Column:
+    return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
 
 
-def _in_block(order: list[Column]):
-    return Window.partitionBy(BLOCK).orderBy(*order)
+def _bound_struct(values, types) -> Column:
+    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
+
+
+def _block_expr(key: Column, bounds: list[tuple], types) -> Column:
+    """Number of bounds at or below key, as a balanced tree of comparisons."""
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= _bound_struct(bounds[mid], types), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+    return tree(0, len(bounds))
+
+
+def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = None) -> DataFrame:
+    """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts."""
+    spark = df.sparkSession
+    n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_seq_key", _key_struct(keys))
+    total = keyed.count()
+    bounds: list[tuple] = []
+    if n > 1 and total > n:
+        fraction = min(1.0, SAMPLE_PER_BLOCK * n / total)
+        sample = (keyed.select("_seq_key").sample(fraction=fraction, seed=20240101)
+                  .distinct().orderBy("_seq_key").collect())
+        step = max(1, len(sample) // n)
+        bounds = [tuple(r[0]) for r in sample[step::step]][: n - 1]
+    types = [f.dataType for f in keyed.schema["_seq_key"].dataType.fields]
+    block = _block_expr(F.col("_seq_key"), bounds, types) if bounds else F.lit(0)
+    return keyed.withColumn(BLOCK, block).repartition(len(bounds) + 1, BLOCK).drop("_seq_key")
+
+
+def _in_block(keys: list[Column]):
+    return Window.partitionBy(BLOCK).orderBy(*keys)
 
 
 def _earlier_blocks():
     return Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def row_numbers(df: DataFrame, order: list[Column], name: str,
+def row_numbers(df: DataFrame, keys: list[Column], name: str,
                 num_blocks: int | None = None) -> DataFrame:
-    """Add name = 1..n following order, as ROW_NUMBER() OVER (ORDER BY order)."""
-    r = _blocks(df, order, num_blocks).withColumn(POS, F.row_number().over(_in_block(order)))
-    sizes = r.groupBy(BLOCK).agg(F.max(POS).alias("_size"))
+    """Add name = 1..n in key order, as ROW_NUMBER() OVER (ORDER BY keys)."""
+    r = assign_blocks(df, keys, num_blocks)
+    sizes = r.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         BLOCK, F.coalesce(F.sum("_size").over(_earlier_blocks()), F.lit(0)).alias("_offset"))
+    r = r.withColumn(POS, F.row_number().over(_in_block(keys)))
     return (r.join(F.broadcast(offsets), BLOCK)
             .withColumn(name, (F.col(POS) + F.col("_offset")).cast("bigint"))
             .drop(BLOCK, POS, "_offset"))
 
 
-def previous_values(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "prev_",
+def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix: str = "prev_",
                     num_blocks: int | None = None) -> DataFrame:
-    """Add prefix+c holding column c of the row just before, in order (LAG)."""
-    w = _in_block(order)
-    r = _blocks(df, order, num_blocks).withColumn(POS, F.row_number().over(w))
+    """Add prefix+c holding column c of the row just before in key order (LAG)."""
+    w = _in_block(keys)
+    r = assign_blocks(df, keys, num_blocks)
+    last = r.groupBy(BLOCK).agg(F.max_by(F.struct(*cols), _key_struct(keys)).alias("_last"))
+    carry = last.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carry"))
+    r = r.withColumn(POS, F.row_number().over(w))
     for c in cols:
         r = r.withColumn("_lag_" + c, F.lag(c).over(w))
-    last = r.groupBy(BLOCK).agg(F.max_by(F.struct(*cols), F.col(POS)).alias("_last"))
-    carry = last.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carry"))
     out = r.join(F.broadcast(carry), BLOCK)
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col(POS) == 1, F.col("_carry." + c))
@@ -61,25 +100,27 @@ def previous_values(df: DataFrame, order: list[Column], cols: list[str], prefix:
     return out.drop(BLOCK, POS, "_carry", *["_lag_" + c for c in cols])
 
 
-def running_max_before(df: DataFrame, order: list[Column], value: str, name: str,
+def running_max_before(df: DataFrame, keys: list[Column], value: str, name: str,
                        num_blocks: int | None = None) -> DataFrame:
-    """Add name = greatest value over all rows strictly before, in order; NULLs skipped."""
-    w = _in_block(order).rowsBetween(Window.unboundedPreceding, -1)
-    r = _blocks(df, order, num_blocks).withColumn("_local", F.max(value).over(w))
+    """Add name = greatest value over all rows strictly before in key order; NULLs skipped."""
+    r = assign_blocks(df, keys, num_blocks)
     maxima = r.groupBy(BLOCK).agg(F.max(value).alias("_bmax"))
     carry = maxima.select(BLOCK, F.max("_bmax").over(_earlier_blocks()).alias("_carry"))
+    w = _in_block(keys).rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_local", F.max(value).over(w))
     return (r.join(F.broadcast(carry), BLOCK)
             .withColumn(name, F.greatest("_local", "_carry"))
             .drop(BLOCK, "_local", "_carry"))
 
 
-def running_sum(df: DataFrame, order: list[Column], value: str, name: str,
+def running_sum(df: DataFrame, keys: list[Column], value: str, name: str,
                 num_blocks: int | None = None) -> DataFrame:
     """Add name = sum of value over all rows up to and including this one; NULLs skipped."""
-    w = _in_block(order).rowsBetween(Window.unboundedPreceding, 0)
-    r = _blocks(df, order, num_blocks).withColumn("_local", F.sum(value).over(w))
+    r = assign_blocks(df, keys, num_blocks)
     sums = r.groupBy(BLOCK).agg(F.sum(value).alias("_bsum"))
     carry = sums.select(BLOCK, F.sum("_bsum").over(_earlier_blocks()).alias("_carry"))
+    r = r.withColumn("_local", F.sum(value).over(
+        _in_block(keys).rowsBetween(Window.unboundedPreceding, 0)))
     total = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)) \
         .otherwise(F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0)))
     return (r.join(F.broadcast(carry), BLOCK)
