@@ -103,3 +103,15 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """Elapsed time in days (seconds / 86,400) as a double."""
     return seconds_between(later, earlier) / 86400.0
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds of a zone-less timestamp since 1970-01-01 00:00, as a long.
+
+    An order-preserving number for a TIMESTAMP_NTZ, read from its fields so
+    that no session zone enters; used where a sort key must be numeric.
+    """
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    secs = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint")
+    frac = (F.extract(F.lit("SECOND"), ts) * 1000000).cast("bigint")
+    return days * 86400000000 + secs * 1000000 + frac

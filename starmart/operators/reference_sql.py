@@ -1,0 +1,273 @@
+"""Reference SQL for the quality, behaviour and history jobs, in DuckDB's dialect.
+
+Each constant states what one job returns over the landed tables
+registered as views under their own names. Where the DataFrame plan scans
+block-wise, the SQL uses plain window functions, so the two are
+independent.
+"""
+
+from __future__ import annotations
+
+from starmart.plans.reference_sql import STAR_CTES
+
+_STAGING = ["categories_staging", "customers_staging", "employees_staging", "shippers_staging",
+            "suppliers_staging", "products_staging", "orders_staging", "order_details_staging"]
+_KEYS = ["category_id", "customer_id", "employee_id", "shipper_id", "supplier_id", "product_id",
+         "order_id", "order_detail_id"]
+
+
+def _with(body: str) -> str:
+    return f"WITH {STAR_CTES.strip()}\n{body.strip()}\n"
+
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {k} AS key_value, count(*) AS occurrences,
+       count(DISTINCT t) = 1 AS identical
+FROM {t} t GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"""
+    for t, k in zip(_STAGING, _KEYS))
+
+_FK = [
+    ("products_staging", "product_id", "supplier_id", "suppliers_staging", "supplier_id"),
+    ("products_staging", "product_id", "category_id", "categories_staging", "category_id"),
+    ("orders_staging", "order_id", "customer_id", "customers_staging", "customer_id"),
+    ("orders_staging", "order_id", "employee_id", "employees_staging", "employee_id"),
+    ("orders_staging", "order_id", "shipper_id", "shippers_staging", "shipper_id"),
+    ("order_details_staging", "order_detail_id", "order_id", "orders_staging", "order_id"),
+    ("order_details_staging", "order_detail_id", "product_id", "products_staging", "product_id"),
+    ("fact", "order_detail_id", "customer_id", "customers_staging", "customer_id"),
+    ("fact", "order_detail_id", "shipper_id", "shippers_staging", "shipper_id"),
+    ("fact", "order_detail_id", "employee_id", "employees_staging", "employee_id"),
+    ("fact", "order_detail_id", "supplier_id", "suppliers_staging", "supplier_id"),
+    ("fact", "order_detail_id", "product_id", "dim_products", "product_id"),
+]
+
+CHECK_FOREIGN_KEYS_SQL = _with("\nUNION\n".join(
+    f"""SELECT '{"fact_order_details" if c == "fact" else c}.{fk}' AS relation, c.{ck} AS child_key,
+       c.{fk} AS missing_value
+FROM {c} c WHERE c.{fk} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {p} p WHERE p.{pk} = c.{fk})"""
+    for c, ck, fk, p, pk in _FK))
+
+_WIDTHS = {
+    "categories_staging": {"category_name": 25, "description": 255},
+    "customers_staging": {"customer_name": 50, "contact_name": 50, "address": 50, "city": 20,
+                          "postal_code": 10, "country": 15},
+    "employees_staging": {"last_name": 15, "first_name": 15, "photo": 25, "notes": 1024},
+    "shippers_staging": {"shipper_name": 25, "phone": 15},
+    "suppliers_staging": {"supplier_name": 50, "contact_name": 50, "address": 50, "city": 20,
+                          "postal_code": 10, "country": 15, "phone": 15},
+    "products_staging": {"product_name": 50, "unit": 25},
+    "customer_updates": {"customer_name": 50, "contact_name": 50, "address": 50, "city": 20,
+                         "postal_code": 10, "country": 15},
+    "product_updates": {"product_name": 50, "unit": 25},
+    "employee_updates": {"last_name": 15, "first_name": 15, "photo": 25, "notes": 1024},
+}
+
+
+def _limit_checks():
+    for table, widths in _WIDTHS.items():
+        for col, width in widths.items():
+            yield table, col, width, f"length({col})"
+        if table in ("products_staging", "product_updates"):
+            yield table, "price", 10, "length(CAST(abs(round(price)) AS DECIMAL(38,0))::VARCHAR)"
+
+
+CHECK_COLUMN_LIMITS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({w} AS BIGINT) AS max_width,
+       count(*) FILTER (WHERE {e} > {w}) AS violations, CAST(max({e}) AS BIGINT) AS longest
+FROM {t}) WHERE violations > 0"""
+    for t, c, w, e in _limit_checks())
+
+_DROPPED = """
+dropped AS (
+  SELECT l.order_detail_id, l.order_id, l.product_id, l.quantity,
+         CASE WHEN l.order_id IS NULL
+                   OR NOT EXISTS (SELECT 1 FROM orders_staging o WHERE o.order_id = l.order_id)
+                THEN 'no_order'
+              WHEN l.product_id IS NULL
+                   OR NOT EXISTS (SELECT 1 FROM products_staging p WHERE p.product_id = l.product_id)
+                THEN 'no_product'
+              WHEN NOT EXISTS (SELECT 1 FROM orders_staging o
+                               WHERE o.order_id = l.order_id AND o.order_date IS NOT NULL)
+                THEN 'no_order_date'
+         END AS reason
+  FROM order_details_staging l)
+"""
+
+FACT_REJECTS_QUARANTINE_SQL = f"""
+WITH {_DROPPED.strip()}
+SELECT * FROM dropped WHERE reason IS NOT NULL
+"""
+
+LOAD_AUDIT_SQL = _with(f", {_DROPPED.strip()}\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS item, count(*) AS row_count FROM {t}" for t in _STAGING]
+    + [f"SELECT '{t}', count(*) FROM {v}" for t, v in [
+        ("dim_customers", "customers_staging"), ("dim_shippers", "shippers_staging"),
+        ("dim_employees", "employees_staging"), ("dim_products", "dim_products"),
+        ("dim_suppliers", "suppliers_staging"), ("dim_order_date", "dim_order_date"),
+        ("dim_order_time", "dim_order_time"), ("fact_order_details", "fact")]]
+    + [f"SELECT '{i}', count(*) FILTER (WHERE reason = '{r}') FROM dropped" for r, i in [
+        ("no_order", "lines_without_order"), ("no_product", "lines_without_product"),
+        ("no_order_date", "lines_without_order_date")]]))
+
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT order_detail_id, count(*) AS copies, count(DISTINCT l) AS distinct_versions
+FROM order_details_staging l GROUP BY order_detail_id HAVING count(*) > 1
+"""
+
+COUNTRY_VARIANTS_REPORT_SQL = """
+WITH v AS (SELECT country FROM customers_staging WHERE country IS NOT NULL
+           UNION ALL SELECT country FROM suppliers_staging WHERE country IS NOT NULL),
+c AS (SELECT country, count(*) AS rows,
+             lower(regexp_replace(nfc_normalize(country), '^\\s+|\\s+$', '', 'g')) AS canonical
+      FROM v GROUP BY country)
+SELECT canonical, country AS variant, rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
+"""
+
+LATE_ORDER_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date FROM orders_staging WHERE order_date IS NOT NULL),
+m AS (SELECT order_id, order_date,
+             max(order_date) OVER (ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS prior_max FROM o)
+SELECT order_id, order_date, prior_max,
+       (epoch_us(prior_max) - epoch_us(order_date)) / 1e6 / 86400 AS lateness_days
+FROM m WHERE (epoch_us(prior_max) - epoch_us(order_date)) > 604800 * 1e6
+"""
+
+_SEQ = """
+o AS (SELECT DISTINCT order_id, customer_id, order_date FROM orders_staging
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+s AS (SELECT *, lag(order_id) OVER w AS prev_order_id, lag(order_date) OVER w AS prev_order_date
+      FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id))
+"""
+
+DAYS_BETWEEN_ORDERS_SQL = f"""
+WITH {_SEQ.strip()}
+SELECT order_id, customer_id, order_date, prev_order_id,
+       (epoch_us(order_date) - epoch_us(prev_order_date)) / 1e6 / 86400 AS gap_days FROM s
+"""
+
+CUSTOMER_PURCHASE_SESSIONS_SQL = f"""
+WITH {_SEQ.strip()},
+f AS (SELECT *, sum(CASE WHEN prev_order_id IS NULL
+                           OR epoch_us(order_date) - epoch_us(prev_order_date) > 2592000 * 1e6
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS session
+      FROM s)
+SELECT customer_id, min(order_date) AS session_start, max(order_date) AS session_end,
+       count(*) AS orders
+FROM f GROUP BY customer_id, session
+"""
+
+_NORM = "lower(regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
+
+CUSTOMER_HOUSEHOLDS_SQL = f"""
+WITH n AS (SELECT customer_id, {_NORM.format(c='address')} AS a, {_NORM.format(c='postal_code')} AS p
+           FROM customers_staging WHERE address IS NOT NULL AND postal_code IS NOT NULL),
+g AS (SELECT a, p, min(customer_id) AS household_id, count(*) AS size FROM n
+      WHERE a <> '' AND p <> '' GROUP BY a, p HAVING count(*) >= 2)
+SELECT n.customer_id, g.household_id, g.size FROM n JOIN g ON n.a = g.a AND n.p = g.p
+"""
+
+CUSTOMER_RFM_SCORES_SQL = _with("""
+, v AS (SELECT customer_id,
+               (epoch_us((SELECT max(order_date) FROM fact)) - epoch_us(max(order_date))) / 1e6 / 86400
+                 AS recency_days,
+               count(DISTINCT order_id) AS frequency,
+               CAST(sum(order_price) AS DECIMAL(20,0)) AS monetary
+        FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT *, row_number() OVER (ORDER BY recency_days DESC, customer_id) AS rr,
+             row_number() OVER (ORDER BY frequency, customer_id) AS fr,
+             row_number() OVER (ORDER BY monetary NULLS FIRST, customer_id) AS mr,
+             count(*) OVER () AS n FROM v)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rr - 1) / n) AS BIGINT) AS r_score,
+       CAST(1 + floor(5 * (fr - 1) / n) AS BIGINT) AS f_score,
+       CAST(1 + floor(5 * (mr - 1) / n) AS BIGINT) AS m_score
+FROM r
+""")
+
+SCD1_UPSERT_EMPLOYEES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM employee_updates),
+latest AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY employee_id
+                                                      ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT coalesce(l.employee_id, e.employee_id) AS employee_id,
+       CASE WHEN l.employee_id IS NOT NULL THEN l.last_name ELSE e.last_name END AS last_name,
+       CASE WHEN l.employee_id IS NOT NULL THEN l.first_name ELSE e.first_name END AS first_name,
+       CASE WHEN l.employee_id IS NOT NULL THEN l.birth_date ELSE e.birth_date END AS birth_date
+FROM employees_staging e FULL OUTER JOIN latest l ON e.employee_id = l.employee_id
+"""
+
+
+def _history_sql(base: str, feed: str, key: str, attrs: list[str], price: bool) -> str:
+    cols = ", ".join(attrs)
+    sel = ", ".join("CAST(round(price) AS DECIMAL(38,0)) AS price" if a == "price" else a
+                    for a in attrs)
+    differs = " OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in attrs)
+    out_attrs = ", ".join("CAST(price AS DECIMAL(10,0)) AS price" if a == "price" and price else a
+                          for a in attrs)
+    return f"""
+WITH base AS (SELECT DISTINCT {key}, {sel} FROM {base}),
+feed AS (SELECT DISTINCT change_id, {key}, changed_at, {sel} FROM {feed}),
+log AS (SELECT {key}, TIMESTAMP '2019-01-01 00:00:00' AS changed_at, 0 AS src,
+               NULL::BIGINT AS change_id, {cols} FROM base
+        UNION ALL
+        SELECT {key}, changed_at, 1, change_id, {cols} FROM feed),
+flagged AS (
+  SELECT {key}, changed_at, src, change_id, {cols},
+         (lag({key}) OVER w IS NULL OR {differs}) AS opens
+  FROM log WINDOW w AS (PARTITION BY {key} ORDER BY changed_at, src, change_id)),
+starts AS (SELECT * FROM flagged WHERE opens)
+SELECT {key}, row_number() OVER w2 AS version, changed_at AS valid_from,
+       lead(changed_at) OVER w2 AS valid_to, lead(changed_at) OVER w2 IS NULL AS is_current,
+       {out_attrs}
+FROM starts WINDOW w2 AS (PARTITION BY {key} ORDER BY changed_at, src, change_id)
+"""
+
+
+_CUSTOMER_ATTRS = ["customer_name", "contact_name", "address", "city", "postal_code", "country"]
+_PRODUCT_ATTRS = ["product_name", "supplier_id", "category_id", "unit", "price"]
+
+SCD2_CUSTOMER_HISTORY_SQL = _history_sql("customers_staging", "customer_updates", "customer_id",
+                                         _CUSTOMER_ATTRS, False)
+SCD2_PRODUCT_HISTORY_SQL = _history_sql("products_staging", "product_updates", "product_id",
+                                        _PRODUCT_ATTRS, True)
+
+
+def _with_history(name: str, history_sql: str, body: str) -> str:
+    return _with(f", {name} AS ({history_sql.strip()})\n{body.strip()}")
+
+
+SCD2_LOOKUP_CUSTOMER_COUNTRY_SQL = _with_history("h", SCD2_CUSTOMER_HISTORY_SQL, """
+SELECT f.order_detail_id, f.order_id, f.order_date, f.customer_id, h.version, h.country
+FROM fact f LEFT JOIN h ON h.customer_id = f.customer_id AND h.valid_from <= f.order_date
+                       AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
+""")
+
+REVENUE_BY_COUNTRY_AT_ORDER_TIME_SQL = _with_history("h", SCD2_CUSTOMER_HISTORY_SQL, """
+SELECT h.country, CAST(sum(f.total_order_price) AS DECIMAL(20,0)) AS price_sum
+FROM (SELECT DISTINCT order_id, total_order_price, customer_id, order_date FROM fact) f
+JOIN h ON h.customer_id = f.customer_id AND h.valid_from <= f.order_date
+      AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
+GROUP BY h.country ORDER BY price_sum DESC NULLS FIRST, h.country
+""")
+
+REVENUE_AT_HISTORICAL_PRICES_SQL = _with_history("h", SCD2_PRODUCT_HISTORY_SQL, """
+SELECT CAST(year(f.order_date) AS BIGINT) AS year, c.category_name,
+       CAST(sum(CAST(f.quantity * h.price AS DECIMAL(10,0))) AS DECIMAL(20,0)) AS revenue_then,
+       CAST(sum(f.order_price) AS DECIMAL(20,0)) AS revenue_now
+FROM fact f JOIN h ON h.product_id = f.product_id AND h.valid_from <= f.order_date
+                   AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
+JOIN categories_staging c ON c.category_id = h.category_id
+GROUP BY 1, 2
+""")
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH h AS ({SCD2_PRODUCT_HISTORY_SQL.strip()})
+SELECT product_id, version, valid_from AS changed_at, old_price, price AS new_price,
+       CASE WHEN old_price = 0 THEN NULL
+            ELSE CAST(price - old_price AS DOUBLE) / CAST(old_price AS DOUBLE) END AS change_pct
+FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY version) AS old_price FROM h)
+WHERE version > 1 AND price IS DISTINCT FROM old_price
+"""

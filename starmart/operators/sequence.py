@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.tables import checkpoint_dir
+
 BLOCK = "_seq_block"
 POS = "_seq_pos"
 # Sampled keys per block when fixing the bounds.
@@ -48,7 +50,11 @@ def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = No
     """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts."""
     spark = df.sparkSession
     n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_seq_key", _key_struct(keys))
+    # The rows are read three times (count, sample, scan): materialise them
+    # once in the shared checkpoint folder, which also cuts the lineage that
+    # chained scans would otherwise recompute.
+    checkpoint_dir(spark)
+    keyed = df.withColumn("_seq_key", _key_struct(keys)).checkpoint(eager=True)
     total = keyed.count()
     bounds: list[tuple] = []
     if n > 1 and total > n:

@@ -9,12 +9,19 @@ return the table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart import schemas as S
+from starmart.functions.money import line_amount
+from starmart.operators import customer_analysis as CA
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
+from starmart.operators import feed_checks as FC
+from starmart.operators import history as H
+from starmart.operators import quality as Q
 from starmart.plans import reports as R
 from starmart.plans.star import Star
-from starmart.sources.staging import read_staging
+from starmart.sources.staging import read_feed, read_staging
 from starmart.sources.tables import new_output_root, write_table
 
 
@@ -206,3 +213,158 @@ def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_staging(spark, source_dir)
     return R.customers_without_orders(s.customers, s.orders)
+
+
+# Data quality ------------------------------------------------------------------
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate and NULL primary key values in the eight staging tables."""
+    return Q.primary_key_violations(read_staging(spark, source_dir).by_name())
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References without a parent row, in staging and in the fact."""
+    star = _star(spark, source_dir)
+    relations = Q.staging_relations(star.staging) + Q.fact_relations(star.fact_lines, star)
+    return Q.foreign_key_violations(relations)
+
+
+def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values wider than their declared widths, and prices beyond DECIMAL(10,0)."""
+    s = read_staging(spark, source_dir)
+    tables = [(spec.name, df, spec.widths, "price" if "price" in spec.names else None)
+              for spec, df in zip(S.STAGING, (s.categories, s.customers, s.employees, s.shippers,
+                                              s.suppliers, s.products, s.orders, s.order_details))
+              if spec.widths]
+    tables += [(spec.name, read_feed(spark, source_dir, spec), spec.widths,
+                "price" if "price" in spec.names else None) for spec in S.FEEDS]
+    return Q.column_limit_violations(tables)
+
+
+def _dropped(star: Star) -> DataFrame:
+    s = star.staging
+    return Q.dropped_lines(s.order_details, s.orders, s.products)
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per staging and star table, and staged lines missing from the fact per reason."""
+    star = _star(spark, source_dir)
+    tables = dict(star.staging.by_name())
+    tables.update(star.dimensions())
+    tables["fact_order_details"] = star.fact_lines
+    return Q.load_audit(tables, _dropped(star))
+
+
+def fact_rejects_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every staged line the fact drops, with its reason, beside the fact."""
+    return _written(spark, "fact_rejects_quarantine", _dropped(_star(spark, source_dir)))
+
+
+def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines delivered more than once, and how many distinct versions."""
+    return Q.duplicate_lines(read_staging(spark, source_dir).order_details)
+
+
+def country_variants_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country spellings differing only in case, blanks or Unicode form."""
+    s = read_staging(spark, source_dir)
+    return FC.country_variants(s.customers, s.suppliers)
+
+
+def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders dated more than a week before an order that arrived earlier."""
+    return FC.late_orders(read_staging(spark, source_dir).orders)
+
+
+# Customer behaviour --------------------------------------------------------------
+
+def days_between_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CA.days_between_orders(read_staging(spark, source_dir).orders)
+
+
+def customer_purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CA.purchase_sessions(read_staging(spark, source_dir).orders)
+
+
+def customer_households(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CA.households(read_staging(spark, source_dir).customers)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CA.rfm_scores(_star(spark, source_dir).fact_lines)
+
+
+# Dimension history -----------------------------------------------------------------
+
+_CUSTOMER_ATTRS = S.CUSTOMERS.names[1:]
+_PRODUCT_ATTRS = S.PRODUCTS.names[1:]
+_EMPLOYEE_ATTRS = S.DIM_EMPLOYEES.names[1:]
+
+
+def _customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_staging(spark, source_dir)
+    feed = read_feed(spark, source_dir, S.CUSTOMER_UPDATES)
+    return H.version_history(s.customers, feed, "customer_id", _CUSTOMER_ATTRS)
+
+
+def _product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_staging(spark, source_dir)
+    feed = read_feed(spark, source_dir, S.PRODUCT_UPDATES)
+    hist = H.version_history(s.products, feed, "product_id", _PRODUCT_ATTRS)
+    return hist.withColumn("price", F.col("price").cast(S.MONEY))
+
+
+def scd1_upsert_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the employee dimension with the latest change of each employee applied."""
+    s = read_staging(spark, source_dir)
+    feed = read_feed(spark, source_dir, S.EMPLOYEE_UPDATES)
+    dim = D.dim_employees(s.employees)
+    return _written(spark, "dim_employees_type1", H.upsert_latest(dim, feed, "employee_id", _EMPLOYEE_ATTRS))
+
+
+def scd2_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the versioned customer dimension."""
+    return _written(spark, "dim_customers_history", _customer_history(spark, source_dir))
+
+
+def scd2_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the versioned product dimension, with price history."""
+    return _written(spark, "dim_products_history", _product_history(spark, source_dir))
+
+
+def scd2_lookup_customer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact line with the customer version, and country, in force at its order date."""
+    fact = _star(spark, source_dir).fact_lines.select(
+        "order_detail_id", "order_id", "order_date", "customer_id")
+    hist = _customer_history(spark, source_dir)
+    out = H.in_force(fact, hist, "customer_id", "order_date", True, ["version", "country"])
+    return out.select("order_detail_id", "order_id", "order_date", "customer_id",
+                      F.col("_h_version").alias("version"), F.col("_h_country").alias("country"))
+
+
+def revenue_by_country_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order totals per the country each customer had when ordering."""
+    per_order = R.order_grain(_star(spark, source_dir).fact_lines, "customer_id", "order_date")
+    hist = _customer_history(spark, source_dir)
+    placed = H.in_force(per_order, hist, "customer_id", "order_date", False, ["country"])
+    out = placed.groupBy(F.col("_h_country").alias("country")).agg(
+        F.sum("total_order_price").cast(S.MONEY_SUM).alias("price_sum"))
+    return out.orderBy(F.desc_nulls_first("price_sum"), F.asc_nulls_last("country"))
+
+
+def revenue_at_historical_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per year and category at the prices then in force, beside current prices."""
+    star = _star(spark, source_dir)
+    fact = star.fact_lines.select("product_id", "order_date", "quantity", "order_price")
+    hist = _product_history(spark, source_dir)
+    priced = H.in_force(fact, hist, "product_id", "order_date", False, ["price", "category_id"])
+    cats = star.staging.categories.select(F.col("category_id").alias("_h_category_id"), "category_name")
+    joined = priced.join(cats, "_h_category_id")
+    return joined.groupBy(F.year("order_date").cast("bigint").alias("year"), "category_name").agg(
+        F.sum(line_amount(F.col("quantity"), F.col("_h_price"))).cast(S.MONEY_SUM).alias("revenue_then"),
+        F.sum("order_price").cast(S.MONEY_SUM).alias("revenue_now"))
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a product's whole-unit price between versions."""
+    return H.price_changes(_product_history(spark, source_dir))
