@@ -271,3 +271,58 @@ SELECT product_id, version, valid_from AS changed_at, old_price, price AS new_pr
 FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY version) AS old_price FROM h)
 WHERE version > 1 AND price IS DISTINCT FROM old_price
 """
+
+_BASKETS = """
+, b AS (SELECT DISTINCT order_id, product_id FROM fact),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+i1 AS (SELECT product_id AS a, count(*) AS orders FROM b GROUP BY 1),
+i2 AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS orders
+       FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2),
+i3 AS (SELECT x.product_id AS a, y.product_id AS b, z.product_id AS c, count(*) AS orders
+       FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+                JOIN b z ON z.order_id = x.order_id AND y.product_id < z.product_id
+       WHERE x.product_id IN (SELECT a FROM i1 WHERE orders * 500 >= (SELECT n FROM n))
+         AND y.product_id IN (SELECT a FROM i1 WHERE orders * 500 >= (SELECT n FROM n))
+         AND z.product_id IN (SELECT a FROM i1 WHERE orders * 500 >= (SELECT n FROM n))
+       GROUP BY 1, 2, 3),
+sets AS (SELECT [a] AS items, 1 AS size, orders FROM i1
+         UNION ALL SELECT [a, b], 2, orders FROM i2
+         UNION ALL SELECT [a, b, c], 3, orders FROM i3),
+frequent AS (SELECT items, CAST(size AS BIGINT) AS size, orders,
+                    orders / (SELECT n FROM n) AS support
+             FROM sets WHERE orders * 500 >= (SELECT n FROM n))
+"""
+
+PRODUCT_PAIR_COUNTS_SQL = _with(_BASKETS + """
+SELECT a AS product_a, b AS product_b, orders FROM i2 WHERE orders >= 5
+""")
+
+FREQUENT_ITEMSETS_SQL = _with(_BASKETS + "SELECT * FROM frequent")
+
+ASSOCIATION_RULES_SQL = _with(_BASKETS + """
+, r AS (SELECT s.items, s.orders, s.support, unnest(s.items) AS consequent
+        FROM frequent s WHERE s.size >= 2)
+SELECT list_filter(r.items, lambda x: x <> r.consequent) AS antecedent, r.consequent, r.support,
+       r.orders / a.orders AS confidence, (r.orders / a.orders) / c.support AS lift
+FROM r JOIN frequent a ON a.items = list_filter(r.items, lambda x: x <> r.consequent)
+       JOIN frequent c ON c.items = [r.consequent]
+WHERE r.orders / a.orders >= 0.2
+""")
+
+# Exact counterparts of the approximate jobs; tests hold the estimates to
+# their error bounds against these.
+EXACT_DISTINCT_CUSTOMERS_BY_COUNTRY_MONTH_SQL = _with("""
+SELECT c.country, CAST(year(f.order_date) AS BIGINT) AS year, CAST(month(f.order_date) AS BIGINT) AS month,
+       count(DISTINCT f.customer_id) AS customers
+FROM fact f JOIN customers_staging c ON f.customer_id = c.customer_id GROUP BY 1, 2, 3
+""")
+
+EXACT_ORDER_TOTALS_BY_COUNTRY_SQL = _with("""
+SELECT c.country, f.total_order_price
+FROM (SELECT DISTINCT order_id, total_order_price, customer_id FROM fact) f
+JOIN customers_staging c ON f.customer_id = c.customer_id WHERE f.total_order_price IS NOT NULL
+""")
+
+EXACT_LINES_PER_PRODUCT_SQL = _with("""
+SELECT product_id, count(*) AS lines FROM fact GROUP BY product_id
+""")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions.money import line_amount
+from starmart.operators import approx as AX
+from starmart.operators import baskets as B
 from starmart.operators import customer_analysis as CA
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
@@ -368,3 +370,34 @@ def revenue_at_historical_prices(spark: SparkSession, source_dir: str) -> DataFr
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of a product's whole-unit price between versions."""
     return H.price_changes(_product_history(spark, source_dir))
+
+
+# Baskets and approximate aggregates ----------------------------------------------
+
+def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five orders."""
+    return B.pair_counts(_star(spark, source_dir).fact_lines)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of one to three products in at least 0.2% of orders."""
+    return B.frequent_itemsets(_star(spark, source_dir).fact_lines)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules between frequent products with support, confidence and lift."""
+    return B.association_rules(B.frequent_itemsets(_star(spark, source_dir).fact_lines))
+
+
+def approx_distinct_customers_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return AX.distinct_customers_by_country_month(star.fact_lines, star.customers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return AX.order_value_quantiles(R.order_grain(star.fact_lines, "customer_id"), star.customers)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AX.top_products_by_lines(_star(spark, source_dir).fact_lines)
