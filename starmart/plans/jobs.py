@@ -401,3 +401,11 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return AX.top_products_by_lines(_star(spark, source_dir).fact_lines)
+
+
+def fact_order_details_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact built from inputs reduced to distinct rows, so repeats count once."""
+    s = read_staging(spark, source_dir)
+    lines, orders, products = s.order_details.distinct(), s.orders.distinct(), s.products.distinct()
+    fact = FX.order_line_fact(lines, orders, products, D.dim_order_date(orders), D.dim_order_time(orders))
+    return _written(spark, "fact_order_details_dedup", fact)

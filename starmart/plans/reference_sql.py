@@ -304,3 +304,10 @@ CUSTOMERS_WITHOUT_ORDERS_SQL = """
 SELECT customer_id, customer_name, country FROM customers_staging c
 WHERE NOT EXISTS (SELECT 1 FROM orders_staging o WHERE o.customer_id = c.customer_id)
 """
+
+FACT_ORDER_DETAILS_DEDUP_SQL = FACT_ORDER_DETAILS_SQL.replace(
+    "FROM products_staging)", "FROM (SELECT DISTINCT * FROM products_staging))").replace(
+    "FROM order_details_staging WHERE order_id IS NOT NULL GROUP BY order_id)",
+    "FROM (SELECT DISTINCT * FROM order_details_staging) WHERE order_id IS NOT NULL GROUP BY order_id)").replace(
+    "FROM order_details_staging l JOIN p", "FROM (SELECT DISTINCT * FROM order_details_staging) l JOIN p").replace(
+    "JOIN orders_staging o ON lv.order_id", "JOIN (SELECT DISTINCT * FROM orders_staging) o ON lv.order_id")

@@ -23,6 +23,7 @@ CASES = [
     (jobs.dim_order_date, Q.DIM_ORDER_DATE_SQL, False),
     (jobs.dim_order_time, Q.DIM_ORDER_TIME_SQL, False),
     (jobs.fact_order_details, Q.FACT_ORDER_DETAILS_SQL, False),
+    (jobs.fact_order_details_dedup, Q.FACT_ORDER_DETAILS_DEDUP_SQL, False),
     (jobs.order_quantities, Q.ORDER_QUANTITIES_SQL, False),
     (jobs.line_values, Q.LINE_VALUES_SQL, False),
     (jobs.order_totals, Q.ORDER_TOTALS_SQL, False),
