@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions.money import line_amount
+from starmart.operators import analytics as AN
 from starmart.operators import approx as AX
 from starmart.operators import baskets as B
 from starmart.operators import customer_analysis as CA
@@ -409,3 +410,21 @@ def fact_order_details_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     lines, orders, products = s.order_details.distinct(), s.orders.distinct(), s.products.distinct()
     fact = FX.order_line_fact(lines, orders, products, D.dim_order_date(orders), D.dim_order_time(orders))
     return _written(spark, "fact_order_details_dedup", fact)
+
+
+# Model-based analyses ------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered into segments by recency, frequency and monetary value."""
+    return AN.customer_segments(_star(spark, source_dir).fact_lines)
+
+
+def revenue_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per category projected three months ahead."""
+    star = _star(spark, source_dir)
+    return AN.revenue_forecast(star.fact_lines, star.products)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products per customer from past purchase quantities."""
+    return AN.product_recommendations(_star(spark, source_dir).fact_lines)
