@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.tables import checkpoint_dir
+from starmart.sources.tables import materialize
 
 # Broadcast a candidate table only while it holds at most this many rows.
 BROADCAST_MAX_ROWS = 200_000
@@ -96,8 +96,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataF
     # The itemsets are read three times below; they are few (at most the
     # basket incidences divided by the support threshold), so they are
     # materialised once rather than mined three times.
-    checkpoint_dir(itemsets.sparkSession)
-    itemsets = itemsets.checkpoint(eager=True)
+    itemsets = materialize(itemsets)
     sets = itemsets.where(F.col("size") >= 2)
     rules = sets.select("items", "orders", "support", F.explode("items").alias("consequent")) \
         .withColumn("antecedent", F.array_except("items", F.array(F.col("consequent"))))

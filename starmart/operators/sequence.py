@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.tables import checkpoint_dir
+from starmart.sources.tables import materialize
 
 BLOCK = "_seq_block"
 POS = "_seq_pos"
@@ -46,15 +46,22 @@ def _block_expr(key: Column, bounds: list[tuple], types) -> Column:
     return tree(0, len(bounds))
 
 
-def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = None) -> DataFrame:
-    """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts."""
+def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = None,
+                  block: Column | None = None) -> DataFrame:
+    """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts.
+
+    A caller that knows a block function of the key (non-decreasing along
+    the key order, such as equal-width ranges of a bounded key) passes it as
+    block; otherwise bounds are sampled from the rows.
+    """
     spark = df.sparkSession
     n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if block is not None:
+        return df.withColumn(BLOCK, block.cast("int")).repartition(n, BLOCK)
     # The rows are read three times (count, sample, scan): materialise them
     # once in the shared checkpoint folder, which also cuts the lineage that
     # chained scans would otherwise recompute.
-    checkpoint_dir(spark)
-    keyed = df.withColumn("_seq_key", _key_struct(keys)).checkpoint(eager=True)
+    keyed = materialize(df.withColumn("_seq_key", _key_struct(keys)))
     total = keyed.count()
     bounds: list[tuple] = []
     if n > 1 and total > n:
@@ -77,9 +84,9 @@ def _earlier_blocks():
 
 
 def row_numbers(df: DataFrame, keys: list[Column], name: str,
-                num_blocks: int | None = None) -> DataFrame:
+                num_blocks: int | None = None, block: Column | None = None) -> DataFrame:
     """Add name = 1..n in key order, as ROW_NUMBER() OVER (ORDER BY keys)."""
-    r = assign_blocks(df, keys, num_blocks)
+    r = assign_blocks(df, keys, num_blocks, block)
     sizes = r.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         BLOCK, F.coalesce(F.sum("_size").over(_earlier_blocks()), F.lit(0)).alias("_offset"))

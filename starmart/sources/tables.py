@@ -45,6 +45,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a recomputation after an executor loss starts from
+    these files) and lets several passes read the rows without recomputing
+    them. Columnar files are cheaper to write and scan than an RDD
+    checkpoint of rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at path with df and return the table as written."""
     writer = df.write.mode("overwrite")
