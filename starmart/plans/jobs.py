@@ -428,3 +428,15 @@ def revenue_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFr
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products per customer from past purchase quantities."""
     return AN.product_recommendations(_star(spark, source_dir).fact_lines)
+
+
+def supplier_shipper_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per supplier country and shipper."""
+    star = _star(spark, source_dir)
+    return R.supplier_shipper_mix(star.fact_lines, star.suppliers, star.shippers)
+
+
+def employee_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and countries served per employee and year."""
+    star = _star(spark, source_dir)
+    return R.employee_customer_reach(star.fact_lines, star.customers)

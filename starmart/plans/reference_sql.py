@@ -311,3 +311,21 @@ FACT_ORDER_DETAILS_DEDUP_SQL = FACT_ORDER_DETAILS_SQL.replace(
     "FROM (SELECT DISTINCT * FROM order_details_staging) WHERE order_id IS NOT NULL GROUP BY order_id)").replace(
     "FROM order_details_staging l JOIN p", "FROM (SELECT DISTINCT * FROM order_details_staging) l JOIN p").replace(
     "JOIN orders_staging o ON lv.order_id", "JOIN (SELECT DISTINCT * FROM orders_staging) o ON lv.order_id")
+
+SUPPLIER_SHIPPER_MIX_SQL = _with("""
+SELECT s.country AS supplier_country, h.shipper_name,
+       CAST(sum(f.order_price) AS DECIMAL(20,0)) AS revenue, count(*) AS lines,
+       count(DISTINCT f.order_id) AS orders
+FROM fact f JOIN suppliers_staging s ON f.supplier_id = s.supplier_id
+            JOIN shippers_staging h ON f.shipper_id = h.shipper_id
+GROUP BY 1, 2
+""")
+
+EMPLOYEE_CUSTOMER_REACH_SQL = _with("""
+SELECT f.employee_id, CAST(year(f.order_date) AS BIGINT) AS year,
+       count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_id) AS customers,
+       count(DISTINCT c.country) AS countries
+FROM fact f LEFT JOIN customers_staging c ON f.customer_id = c.customer_id
+WHERE f.employee_id IS NOT NULL
+GROUP BY 1, 2
+""")

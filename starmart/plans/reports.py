@@ -288,3 +288,32 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
     ordering = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return customers.join(ordering, "customer_id", "left_anti").select(
         "customer_id", "customer_name", "country")
+
+
+def supplier_shipper_mix(fact: DataFrame, suppliers: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct orders per supplier country and shipper.
+
+    Shows which shippers carry the goods of which supplier countries; lines
+    with an unknown supplier or shipper drop out.
+    """
+    joined = fact.select("supplier_id", "shipper_id", "order_id", "order_price") \
+        .join(suppliers.select("supplier_id", F.col("country").alias("supplier_country")), "supplier_id") \
+        .join(shippers.select("shipper_id", "shipper_name"), "shipper_id")
+    return joined.groupBy("supplier_country", "shipper_name").agg(
+        _sum_money("order_price", "revenue"), F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("order_id").alias("orders"))
+
+
+def employee_customer_reach(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per employee and calendar year: distinct orders, customers and customer countries served.
+
+    Customers unknown to the customer dimension still count as customers;
+    countries count only known, non-NULL country texts.
+    """
+    rows = fact.where(F.col("employee_id").isNotNull()).select(
+        "employee_id", "order_id", "customer_id", F.year("order_date").cast("bigint").alias("year")) \
+        .join(customers.select("customer_id", "country"), "customer_id", "left")
+    return rows.groupBy("employee_id", "year").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.countDistinct("country").alias("countries"))

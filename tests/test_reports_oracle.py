@@ -53,6 +53,8 @@ CASES = [
     (jobs.employee_rank_by_year, Q.EMPLOYEE_RANK_BY_YEAR_SQL, False),
     (jobs.unsold_products, Q.UNSOLD_PRODUCTS_SQL, False),
     (jobs.customers_without_orders, Q.CUSTOMERS_WITHOUT_ORDERS_SQL, False),
+    (jobs.supplier_shipper_mix, Q.SUPPLIER_SHIPPER_MIX_SQL, False),
+    (jobs.employee_customer_reach, Q.EMPLOYEE_CUSTOMER_REACH_SQL, False),
 ]
 
 
