@@ -14,6 +14,12 @@ the join to the order headers reuse that partitioning. Products are joined
 to the lines in between; the planner broadcasts them while their statistics
 are small and otherwise falls back to a sort-merge join, whose hot keys
 adaptive execution splits.
+
+The per-order measures are windows rather than aggregates joined back: a
+window needs one scan and one shuffle of the line table, an aggregate
+join-back three scans. A window keeps one order's lines in one task, which
+is safe because an order's size is bounded by the order itself (tens of
+lines, at most hundreds), however many orders there are.
 """
 
 from __future__ import annotations
