@@ -1,4 +1,4 @@
-"""Reference SQL for the quality, behaviour and history jobs, in DuckDB's dialect.
+"""Expected results of the quality, behaviour and history jobs, as SQL in DuckDB's dialect.
 
 Each constant states what one job returns over the landed tables
 registered as views under their own names. Where the DataFrame plan scans
@@ -8,7 +8,7 @@ independent.
 
 from __future__ import annotations
 
-from starmart.plans.reference_sql import STAR_CTES
+from starmart.plans.expected_sql import STAR_CTES
 
 _STAGING = ["categories_staging", "customers_staging", "employees_staging", "shippers_staging",
             "suppliers_staging", "products_staging", "orders_staging", "order_details_staging"]

@@ -1,4 +1,4 @@
-"""Reference SQL for the star and its reports, in DuckDB's dialect.
+"""Expected results of the star and its reports, stated as SQL in DuckDB's dialect.
 
 Each constant states what one job returns, over the landed tables
 registered as views under their own names. The SQL is written

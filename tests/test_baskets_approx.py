@@ -1,4 +1,4 @@
-"""Basket analysis against reference SQL; approximate jobs against their error bounds."""
+"""Basket analysis against expected-result SQL; approximate jobs against their error bounds."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from starmart.operators import reference_sql as Q
+from starmart.operators import expected_sql as Q
 from starmart.plans import jobs
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -26,7 +26,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[c[0].__name__ for c in EXACT])
-def test_basket_job_matches_reference_sql(spark, tables, job, sql):
+def test_basket_job_matches_expected_sql(spark, tables, job, sql):
     folder, con = tables
     assert_same(job(spark, folder), con, sql)
 

@@ -1,10 +1,10 @@
-"""Quality, behaviour and history jobs against their reference SQL."""
+"""Quality, behaviour and history jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from starmart.operators import reference_sql as Q
+from starmart.operators import expected_sql as Q
 from starmart.plans import jobs
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -39,6 +39,6 @@ def tables(request):
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql, ordered):
+def test_job_matches_expected_sql(spark, tables, job, sql, ordered):
     folder, con = tables
     assert_same(job(spark, folder), con, sql, ordered=ordered)

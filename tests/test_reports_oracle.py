@@ -1,4 +1,4 @@
-"""Every star and report job against its reference SQL, on two table sets.
+"""Every star and report job against its expected-result SQL, on two table sets.
 
 sf0.001 is the smallest regular set; odd carries NULLs, repeated rows and
 repeated keys, the cases where multiplying joins and NULL groups matter.
@@ -9,11 +9,11 @@ from __future__ import annotations
 import pytest
 
 from starmart.plans import jobs
-from starmart.plans import reference_sql as Q
+from starmart.plans import expected_sql as Q
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, expected-result SQL, whether row order is part of the result)
 CASES = [
     (jobs.dim_customers, Q.DIM_CUSTOMERS_SQL, False),
     (jobs.dim_shippers, Q.DIM_SHIPPERS_SQL, False),
@@ -65,6 +65,6 @@ def tables(request):
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql, ordered):
+def test_job_matches_expected_sql(spark, tables, job, sql, ordered):
     folder, con = tables
     assert_same(job(spark, folder), con, sql, ordered=ordered)
