@@ -98,39 +98,47 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 # The six charts and what their texts describe ---------------------------------
 
 def order_revenue_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with its date and order total, in date order (first dashboard chart)."""
     return R.order_revenue_timeline(_star(spark, source_dir).fact_lines)
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order totals per customer country, each order counted once, largest first."""
     star = _star(spark, source_dir)
     return R.revenue_by_country(star.fact_lines, star.customers)
 
 
 def line_value_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines per customer country and line value band."""
     star = _star(spark, source_dir)
     return R.line_value_mix_by_country(star.fact_lines, star.customers)
 
 
 def product_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per product name and calendar year."""
     star = _star(spark, source_dir)
     return R.product_sales_by_year(star.fact_lines, star.products)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of line amounts per product category, largest first."""
     star = _star(spark, source_dir)
     return R.revenue_by_category(star.fact_lines, star.products)
 
 
 def top_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten employee names with the most distinct orders."""
     star = _star(spark, source_dir)
     return R.top_employees(star.fact_lines, star.employees)
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of line amounts per calendar day."""
     return R.daily_revenue(_star(spark, source_dir).fact_lines)
 
 
 def order_value_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per customer country and order value band."""
     star = _star(spark, source_dir)
     return R.order_value_mix_by_country(star.fact_lines, star.customers)
 
@@ -138,82 +146,100 @@ def order_value_mix_by_country(spark: SparkSession, source_dir: str) -> DataFram
 # Further reports ---------------------------------------------------------------
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units per calendar month and product category."""
     star = _star(spark, source_dir)
     return R.monthly_revenue_by_category(star.fact_lines, star.products)
 
 
 def revenue_by_supplier_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct orders per supplier country."""
     star = _star(spark, source_dir)
     return R.revenue_by_supplier_country(star.fact_lines, star.suppliers)
 
 
 def shipper_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and revenue per shipper and calendar month."""
     star = _star(spark, source_dir)
     return R.shipper_monthly_volume(star.fact_lines, star.shippers)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, units, revenue and first and last order time per customer."""
     return R.customer_order_summary(_star(spark, source_dir).fact_lines)
 
 
 def employee_sales_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and revenue per employee and calendar quarter."""
     return R.employee_sales_by_quarter(_star(spark, source_dir).fact_lines)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products with most revenue in each category."""
     star = _star(spark, source_dir)
     return R.top_products_per_category(star.fact_lines, star.products)
 
 
 def product_sales_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product and year against the previous year."""
     return R.product_sales_yoy_growth(_star(spark, source_dir).fact_lines)
 
 
 def running_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with its running total."""
     return R.running_revenue_by_day(_star(spark, source_dir).fact_lines)
 
 
 def revenue_7day_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-calendar-day moving average of daily revenue."""
     return R.revenue_7day_moving_average(_star(spark, source_dir).fact_lines)
 
 
 def orders_by_weekday_and_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and revenue per day of week and hour of day."""
     return R.orders_by_weekday_and_hour(_star(spark, source_dir).fact_lines)
 
 
 def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of orders per order size in staged lines."""
     return R.order_size_distribution(_star(spark, source_dir).fact_lines)
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month active in each later month."""
     return R.customer_cohort_retention(_star(spark, source_dir).fact_lines)
 
 
 def revenue_rollup_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue over country, category and year with subtotals and a grand total."""
     star = _star(spark, source_dir)
     return R.revenue_rollup_country_category_year(star.fact_lines, star.customers, star.products)
 
 
 def supplier_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct products and categories per staged supplier."""
     s = read_staging(spark, source_dir)
     return R.supplier_product_counts(s.suppliers, s.products)
 
 
 def revenue_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer country's share of total order revenue."""
     star = _star(spark, source_dir)
     return R.revenue_share_by_country(star.fact_lines, star.customers)
 
 
 def employee_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of employees within each year by distinct orders."""
     return R.employee_rank_by_year(_star(spark, source_dir).fact_lines)
 
 
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged products that no fact line sells."""
     star = _star(spark, source_dir)
     return R.unsold_products(star.staging.products, star.fact_lines)
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged customers without any staged order."""
     s = read_staging(spark, source_dir)
     return R.customers_without_orders(s.customers, s.orders)
 
@@ -282,18 +308,22 @@ def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Customer behaviour --------------------------------------------------------------
 
 def days_between_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the customer's previous order and the days since it."""
     return CA.days_between_orders(read_staging(spark, source_dir).orders)
 
 
 def customer_purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying sessions: a customer's orders without a gap of more than 30 days."""
     return CA.purchase_sessions(read_staging(spark, source_dir).orders)
 
 
 def customer_households(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers sharing a normalised address and postal code, grouped into households."""
     return CA.households(read_staging(spark, source_dir).customers)
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, with quintile scores."""
     return CA.rfm_scores(_star(spark, source_dir).fact_lines)
 
 
@@ -391,16 +421,19 @@ def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per country and month."""
     star = _star(spark, source_dir)
     return AX.distinct_customers_by_country_month(star.fact_lines, star.customers)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per country."""
     star = _star(spark, source_dir)
     return AX.order_value_quantiles(R.order_grain(star.fact_lines, "customer_id"), star.customers)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products with the most fact lines."""
     return AX.top_products_by_lines(_star(spark, source_dir).fact_lines)
 
 

@@ -199,7 +199,11 @@ def running_revenue_by_day(fact: DataFrame) -> DataFrame:
 
 
 def revenue_7day_moving_average(fact: DataFrame) -> DataFrame:
-    """Seven-calendar-day moving average of daily revenue; days without orders count 0."""
+    """Seven-calendar-day moving average of daily revenue; days without orders count 0.
+
+    The range window runs over one row per calendar day, bounded by the
+    calendar, so it needs no partition key.
+    """
     daily = daily_revenue(fact).withColumn("_day", F.unix_date("full_date"))
     w = Window.orderBy("_day").rangeBetween(-6, 0)
     avg = (F.coalesce(F.sum(F.col("revenue").cast("double")).over(w), F.lit(0.0)) / 7.0)
@@ -268,12 +272,19 @@ def revenue_share_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def employee_rank_by_year(fact: DataFrame) -> DataFrame:
-    """Dense rank of employees within each year by distinct orders."""
+    """Dense rank of employees within each year by distinct orders.
+
+    A dense rank depends only on the distinct order counts of the year, so
+    those few values are ranked and joined back; no task ever holds all
+    employees of a year.
+    """
     counts = fact.where(F.col("employee_id").isNotNull()).groupBy(
         F.year("order_date").cast("bigint").alias("year"), "employee_id") \
         .agg(F.countDistinct("order_id").alias("orders"))
-    w = Window.partitionBy("year").orderBy(F.desc("orders"))
-    return counts.withColumn("rank", F.dense_rank().over(w).cast("bigint"))
+    levels = counts.select("year", "orders").distinct()
+    ranked = levels.withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy("year").orderBy(F.desc("orders"))).cast("bigint"))
+    return counts.join(ranked, ["year", "orders"]).select("year", "employee_id", "orders", "rank")
 
 
 def unsold_products(products: DataFrame, fact: DataFrame) -> DataFrame:
