@@ -55,6 +55,11 @@ def refresh(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     tables.update({spec.name: warehouse.table(spec.name) for spec in S.STAR})
     dropped = Q.dropped_lines(staging.order_details, staging.orders, staging.products)
     warehouse.save(AUDIT_TABLE, Q.load_audit(tables, dropped))
+    drop_staging(warehouse)
+    return fact
+
+
+def drop_staging(warehouse: Warehouse) -> None:
+    """Drop the eight staging tables; call only once the star is written."""
     for spec in S.STAGING:
         warehouse.drop(spec.name)
-    return fact
