@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions.calendar import calendar_date, date_attributes, time_attributes, time_of_day_text
-from starmart.operators.sequence import row_numbers
+from starmart.operators.sequence import BLOCKS_PER_PARTITION, row_numbers
 
 
 def _project(df: DataFrame, spec: S.TableSpec) -> DataFrame:
@@ -92,7 +92,7 @@ def dim_order_time(orders: DataFrame, ts_col: str = "order_date") -> DataFrame:
     numbered block-wise over equal ranges of the day rather than in one task.
     """
     rows = time_rows(orders, ts_col)
-    n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = BLOCKS_PER_PARTITION * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal-width ranges of the second of the day follow the full_time order.
     seconds = F.col("hour") * 3600 + F.col("minute") * 60 + F.col("second")
     block = F.floor(seconds * n / 86400)

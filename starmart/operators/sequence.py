@@ -25,7 +25,10 @@ from starmart.sources.tables import materialize
 BLOCK = "_seq_block"
 POS = "_seq_pos"
 # Sampled keys per block when fixing the bounds.
-SAMPLE_PER_BLOCK = 40
+SAMPLE_PER_BLOCK = 20
+# Blocks per shuffle partition: several small blocks hashed onto each task
+# even out the load better than one block per task.
+BLOCKS_PER_PARTITION = 4
 
 
 def _key_struct(keys: list[Column]) -> Column:
@@ -55,9 +58,10 @@ def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = No
     block; otherwise bounds are sampled from the rows.
     """
     spark = df.sparkSession
-    n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_blocks or BLOCKS_PER_PARTITION * partitions
     if block is not None:
-        return df.withColumn(BLOCK, block.cast("int")).repartition(n, BLOCK)
+        return df.withColumn(BLOCK, block.cast("int")).repartition(partitions, BLOCK)
     # The rows are read three times (count, sample, scan): materialise them
     # once in the shared checkpoint folder, which also cuts the lineage that
     # chained scans would otherwise recompute.
@@ -72,7 +76,7 @@ def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = No
         bounds = [tuple(r[0]) for r in sample[step::step]][: n - 1]
     types = [f.dataType for f in keyed.schema["_seq_key"].dataType.fields]
     block = _block_expr(F.col("_seq_key"), bounds, types) if bounds else F.lit(0)
-    return keyed.withColumn(BLOCK, block).repartition(len(bounds) + 1, BLOCK).drop("_seq_key")
+    return keyed.withColumn(BLOCK, block).repartition(partitions, BLOCK).drop("_seq_key")
 
 
 def _in_block(keys: list[Column]):
