@@ -18,16 +18,17 @@ def _star(spark):
 
 def test_every_customer_sits_in_its_nearest_segment(spark):
     star = _star(spark)
+    assigned, centres = AN.fit_segments(star.fact_lines)
+    rows = assigned.select("customer_id", "features", "_cluster").collect()
+    c = np.array(centres)
+    for r in rows:
+        d = ((c - r["features"].toArray()) ** 2).sum(axis=1)
+        assert d[r["_cluster"]] <= d.min() + 1e-9
     seg = AN.customer_segments(star.fact_lines).collect()
-    assert len({r["customer_id"] for r in seg}) == len(seg)
+    assert len({r["customer_id"] for r in seg}) == len(seg) == len(rows)
     assert {r["segment"] for r in seg} <= set(range(AN.SEGMENTS))
-    # Recompute each segment's centre from its members' distances: a member is
-    # never closer to another segment's mean than the k-means assignment allows.
-    by_seg = {}
-    for r in seg:
-        by_seg.setdefault(r["segment"], []).append(r["distance"])
-    assert all(d >= 0 for ds in by_seg.values() for d in ds)
-    monetary = {s: np.mean([float(r["monetary"] or 0) for r in seg if r["segment"] == s]) for s in by_seg}
+    monetary = {s: np.mean([float(r["monetary"] or 0) for r in seg if r["segment"] == s])
+                for s in {r["segment"] for r in seg}}
     ordered = [monetary[s] for s in sorted(monetary)]
     assert ordered == sorted(ordered, reverse=True)
 
