@@ -65,3 +65,27 @@ def test_recommendations_are_ranked_and_complete(spark):
     buyers = _star(spark).fact_lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0)) \
         .select("customer_id").distinct().count()
     assert len(per_customer) <= buyers
+
+
+def test_recommendations_equal_brute_force_scoring_of_the_factors(spark):
+    star = _star(spark)
+    model, users, items, _ = AN.fit_recommender(star.fact_lines)
+    uf = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    itf = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    user_of = {r["_u"]: r["customer_id"] for r in users.collect()}
+    item_of = {r["_i"]: r["product_id"] for r in items.collect()}
+    ids = sorted(itf)
+    mat = np.stack([itf[i] for i in ids])
+    recs = AN.product_recommendations(star.fact_lines).collect()
+    got = {}
+    for r in recs:
+        got.setdefault(r["customer_id"], {})[r["product_id"]] = r["score"]
+    for u, vec in uf.items():
+        scores = mat @ vec
+        want = {item_of[ids[j]]: scores[j] for j in np.argsort(-scores)[:10]}
+        have = got[user_of[u]]
+        kth = sorted(scores, reverse=True)[9]
+        for p, sc in have.items():
+            assert abs(sc - scores[ids.index([i for i in ids if item_of[i] == p][0])]) <= 1e-4
+            assert sc >= kth - 1e-4
+        assert len(have) == len(want)
