@@ -8,7 +8,8 @@ a pure function of its key and is the same on every recomputation (a task
 retried after an executor loss lands its rows in the same blocks). Each
 block is scanned by a window partitioned on the block, and what a block
 needs from the blocks before it travels through a table with one row per
-block, which is broadcast.
+block, which is broadcast. An input counted at or below SINGLE_BLOCK_ROWS
+is a single block: a bounded sort in one task beats sampling bounds.
 
 Sort keys are ascending and must form a total order (ties broken down to a
 unique column); each key is an atomic, non-NULL value (number, string or
@@ -29,6 +30,9 @@ SAMPLE_PER_BLOCK = 20
 # Blocks per shuffle partition: several small blocks hashed onto each task
 # even out the load better than one block per task.
 BLOCKS_PER_PARTITION = 4
+# Up to this many rows (counted first) one block holds them all: one task
+# sorts a bounded, counted input faster than sampling bounds would take.
+SINGLE_BLOCK_ROWS = 1_000_000
 
 
 def _key_struct(keys: list[Column]) -> Column:
@@ -50,7 +54,8 @@ def _block_expr(key: Column, bounds: list[tuple], types) -> Column:
 
 
 def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = None,
-                  block: Column | None = None) -> DataFrame:
+                  block: Column | None = None,
+                  single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
     """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts.
 
     A caller that knows a block function of the key (non-decreasing along
@@ -68,6 +73,8 @@ def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = No
     keyed = materialize(df.withColumn("_seq_key", _key_struct(keys)))
     total = keyed.count()
     bounds: list[tuple] = []
+    if total <= single_block_rows:
+        return keyed.withColumn(BLOCK, F.lit(0)).repartition(1, BLOCK).drop("_seq_key")
     if n > 1 and total > n:
         fraction = min(1.0, SAMPLE_PER_BLOCK * n / total)
         sample = (keyed.select("_seq_key").sample(fraction=fraction, seed=20240101)
@@ -87,10 +94,10 @@ def _earlier_blocks():
     return Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def row_numbers(df: DataFrame, keys: list[Column], name: str,
-                num_blocks: int | None = None, block: Column | None = None) -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[Column], name: str, num_blocks: int | None = None,
+                block: Column | None = None, single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
     """Add name = 1..n in key order, as ROW_NUMBER() OVER (ORDER BY keys)."""
-    r = assign_blocks(df, keys, num_blocks, block)
+    r = assign_blocks(df, keys, num_blocks, block, single_block_rows)
     sizes = r.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         BLOCK, F.coalesce(F.sum("_size").over(_earlier_blocks()), F.lit(0)).alias("_offset"))
@@ -101,10 +108,11 @@ def row_numbers(df: DataFrame, keys: list[Column], name: str,
 
 
 def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix: str = "prev_",
-                    num_blocks: int | None = None) -> DataFrame:
+                    num_blocks: int | None = None,
+                    single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
     """Add prefix+c holding column c of the row just before in key order (LAG)."""
     w = _in_block(keys)
-    r = assign_blocks(df, keys, num_blocks)
+    r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
     last = r.groupBy(BLOCK).agg(F.max_by(F.struct(*cols), _key_struct(keys)).alias("_last"))
     carry = last.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carry"))
     r = r.withColumn(POS, F.row_number().over(w))
@@ -118,9 +126,10 @@ def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix:
 
 
 def running_max_before(df: DataFrame, keys: list[Column], value: str, name: str,
-                       num_blocks: int | None = None) -> DataFrame:
+                       num_blocks: int | None = None,
+                       single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
     """Add name = greatest value over all rows strictly before in key order; NULLs skipped."""
-    r = assign_blocks(df, keys, num_blocks)
+    r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
     maxima = r.groupBy(BLOCK).agg(F.max(value).alias("_bmax"))
     carry = maxima.select(BLOCK, F.max("_bmax").over(_earlier_blocks()).alias("_carry"))
     w = _in_block(keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -131,9 +140,9 @@ def running_max_before(df: DataFrame, keys: list[Column], value: str, name: str,
 
 
 def running_sum(df: DataFrame, keys: list[Column], value: str, name: str,
-                num_blocks: int | None = None) -> DataFrame:
+                num_blocks: int | None = None, single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
     """Add name = sum of value over all rows up to and including this one; NULLs skipped."""
-    r = assign_blocks(df, keys, num_blocks)
+    r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
     sums = r.groupBy(BLOCK).agg(F.sum(value).alias("_bsum"))
     carry = sums.select(BLOCK, F.sum("_bsum").over(_earlier_blocks()).alias("_carry"))
     r = r.withColumn("_local", F.sum(value).over(
