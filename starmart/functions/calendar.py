@@ -115,3 +115,17 @@ def wall_clock_micros(ts: Column) -> Column:
     secs = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint")
     frac = (F.extract(F.lit("SECOND"), ts) * 1000000).cast("bigint")
     return days * 86400000000 + secs * 1000000 + frac
+
+
+def micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight of a zone-less timestamp, as a long."""
+    whole = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1000000
+    return whole + (F.extract(F.lit("SECOND"), ts) * 1000000).cast("bigint")
+
+
+def micros_of_day_text(full_time: Column) -> Column:
+    """Microseconds since midnight of an 'HH:mm:ss.ffffff' time of day, as a long."""
+    hours = F.substring(full_time, 1, 2).cast("bigint")
+    minutes = F.substring(full_time, 4, 2).cast("bigint")
+    seconds = F.substring(full_time, 7, 9).cast("decimal(8,6)")
+    return (hours * 3600 + minutes * 60) * 1000000 + (seconds * 1000000).cast("bigint")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
-from starmart.functions.calendar import calendar_date, time_of_day_text
+from starmart.functions.calendar import calendar_date, micros_of_day, micros_of_day_text
 from starmart.functions.money import line_amount, value_band
 
 def _by_order():
@@ -89,10 +89,11 @@ def order_headers(orders: DataFrame, dates: DataFrame | None = None,
         hdr = (hdr.join(F.broadcast(keys), calendar_date(F.col("order_date")) == F.col("full_date"))
                .drop("full_date"))
     if times is not None:
-        tkeys = times.select("full_time", "order_time_id")
-        hdr = (hdr.withColumn("_full_time", time_of_day_text(F.col("order_date")))
-               .join(tkeys, F.col("_full_time") == F.col("full_time"))
-               .drop("_full_time", "full_time"))
+        # Matched on microseconds since midnight: arithmetic on each order,
+        # text parsing only on the (smaller) dimension side.
+        tkeys = times.select(micros_of_day_text(F.col("full_time")).alias("_tod"), "order_time_id")
+        hdr = (hdr.withColumn("_tod", micros_of_day(F.col("order_date")))
+               .join(tkeys, "_tod").drop("_tod"))
     return hdr
 
 
