@@ -326,3 +326,15 @@ JOIN customers_staging c ON f.customer_id = c.customer_id WHERE f.total_order_pr
 EXACT_LINES_PER_PRODUCT_SQL = _with("""
 SELECT product_id, count(*) AS lines FROM fact GROUP BY product_id
 """)
+
+CUSTOMER_LAPSE_FLAGS_SQL = f"""
+WITH {_SEQ.strip()},
+g AS (SELECT customer_id, count(*) AS orders, max(order_date) AS last_order,
+             avg((epoch_us(order_date) - epoch_us(prev_order_date)) / 1e6 / 86400) AS avg_gap_days
+      FROM s GROUP BY customer_id),
+n AS (SELECT max(last_order) AS now FROM g)
+SELECT customer_id, orders, last_order, avg_gap_days,
+       (epoch_us((SELECT now FROM n)) - epoch_us(last_order)) / 1e6 / 86400 AS days_since_last,
+       (epoch_us((SELECT now FROM n)) - epoch_us(last_order)) / 1e6 / 86400 > 3 * avg_gap_days AS lapsing
+FROM g WHERE avg_gap_days IS NOT NULL
+"""

@@ -329,3 +329,10 @@ FROM fact f LEFT JOIN customers_staging c ON f.customer_id = c.customer_id
 WHERE f.employee_id IS NOT NULL
 GROUP BY 1, 2
 """)
+
+SHIPPER_SHARE_BY_MONTH_SQL = _with("""
+SELECT year, month, shipper_name, orders, orders / sum(orders) OVER (PARTITION BY year, month) AS share
+FROM (SELECT CAST(year(f.order_date) AS BIGINT) AS year, CAST(month(f.order_date) AS BIGINT) AS month,
+             h.shipper_name, count(DISTINCT f.order_id) AS orders
+      FROM fact f JOIN shippers_staging h ON f.shipper_id = h.shipper_id GROUP BY 1, 2, 3)
+""")

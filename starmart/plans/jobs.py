@@ -473,3 +473,14 @@ def employee_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, customers and countries served per employee and year."""
     star = _star(spark, source_dir)
     return R.employee_customer_reach(star.fact_lines, star.customers)
+
+
+def shipper_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shipper's share of the month's orders."""
+    star = _star(spark, source_dir)
+    return R.shipper_share_by_month(star.fact_lines, star.shippers)
+
+
+def customer_lapse_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with their average order gap, time since last order, and whether they are lapsing."""
+    return CA.lapsing_customers(read_staging(spark, source_dir).orders)

@@ -328,3 +328,18 @@ def employee_customer_reach(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("country").alias("countries"))
+
+
+def shipper_share_by_month(fact: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Each shipper's share of the month's distinct orders with a known shipper.
+
+    The share is taken over one row per (month, shipper), a handful per
+    month, so the per-month window is small.
+    """
+    joined = fact.select("shipper_id", "order_id", F.year("order_date").cast("bigint").alias("year"),
+                         F.month("order_date").cast("bigint").alias("month")) \
+        .join(shippers.select("shipper_id", "shipper_name"), "shipper_id")
+    counts = joined.groupBy("year", "month", "shipper_name").agg(F.countDistinct("order_id").alias("orders"))
+    month_total = F.sum("orders").over(Window.partitionBy("year", "month"))
+    return counts.select("year", "month", "shipper_name", "orders",
+                         (F.col("orders") / month_total).alias("share"))

@@ -22,6 +22,7 @@ CASES = [
     (jobs.customer_purchase_sessions, Q.CUSTOMER_PURCHASE_SESSIONS_SQL, False),
     (jobs.customer_households, Q.CUSTOMER_HOUSEHOLDS_SQL, False),
     (jobs.customer_rfm_scores, Q.CUSTOMER_RFM_SCORES_SQL, False),
+    (jobs.customer_lapse_flags, Q.CUSTOMER_LAPSE_FLAGS_SQL, False),
     (jobs.scd1_upsert_employees, Q.SCD1_UPSERT_EMPLOYEES_SQL, False),
     (jobs.scd2_customer_history, Q.SCD2_CUSTOMER_HISTORY_SQL, False),
     (jobs.scd2_product_history, Q.SCD2_PRODUCT_HISTORY_SQL, False),

@@ -55,6 +55,7 @@ CASES = [
     (jobs.customers_without_orders, Q.CUSTOMERS_WITHOUT_ORDERS_SQL, False),
     (jobs.supplier_shipper_mix, Q.SUPPLIER_SHIPPER_MIX_SQL, False),
     (jobs.employee_customer_reach, Q.EMPLOYEE_CUSTOMER_REACH_SQL, False),
+    (jobs.shipper_share_by_month, Q.SHIPPER_SHARE_BY_MONTH_SQL, False),
 ]
 
 
