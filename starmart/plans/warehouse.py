@@ -18,6 +18,8 @@ and a run stopped part way and started again converges to the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas as S
@@ -31,16 +33,30 @@ from starmart.sources.warehouse import Warehouse
 AUDIT_TABLE = "load_audit"
 
 
-def build_star(staging: Staging, warehouse: Warehouse) -> DataFrame:
-    """Write the seven dimensions and the fact from staging; return the stored fact."""
+def build_star(staging: Staging, warehouse: Warehouse, parallel: int = 4) -> DataFrame:
+    """Write the seven dimensions and the fact from staging; return the stored fact.
+
+    The dimensions do not depend on each other, and each is small next to
+    the cluster, so up to parallel of them are written at once (Spark runs
+    jobs submitted from several threads side by side). The fact follows and
+    joins the calendar dimensions as stored.
+    """
     s = staging
-    warehouse.save("dim_customers", D.dim_customers(s.customers))
-    warehouse.save("dim_shippers", D.dim_shippers(s.shippers))
-    warehouse.save("dim_employees", D.dim_employees(s.employees))
-    warehouse.save("dim_products", D.dim_products(s.products, s.categories))
-    warehouse.save("dim_suppliers", D.dim_suppliers(s.suppliers))
-    dates = warehouse.save("dim_order_date", D.dim_order_date(s.orders))
-    times = warehouse.save("dim_order_time", D.dim_order_time(s.orders))
+    dims = {
+        "dim_customers": D.dim_customers(s.customers),
+        "dim_shippers": D.dim_shippers(s.shippers),
+        "dim_employees": D.dim_employees(s.employees),
+        "dim_products": D.dim_products(s.products, s.categories),
+        "dim_suppliers": D.dim_suppliers(s.suppliers),
+        "dim_order_date": D.dim_order_date(s.orders),
+        "dim_order_time": D.dim_order_time(s.orders),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(warehouse.save, name, df) for name, df in dims.items()]
+        for f in futures:
+            f.result()
+    dates = warehouse.table("dim_order_date")
+    times = warehouse.table("dim_order_time")
     fact = FX.order_line_fact(s.order_details, s.orders, s.products, dates, times)
     return warehouse.save("fact_order_details", fact)
 
