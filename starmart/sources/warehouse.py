@@ -36,7 +36,7 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def drop(self, table: str) -> None:
         """Drop a managed table and its files."""
