@@ -39,7 +39,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     path = configured.rstrip("/") if configured else f"{warehouse_dir(spark)}/{WAREHOUSE_SUBDIR}/_checkpoints"
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext; Parquet
+        # materialisation below needs only the path.
+        return path
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
