@@ -261,10 +261,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values wider than their declared widths, and prices beyond DECIMAL(10,0)."""
     s = read_staging(spark, source_dir)
-    tables = [(spec.name, df, spec.widths, "price" if "price" in spec.names else None)
-              for spec, df in zip(S.STAGING, (s.categories, s.customers, s.employees, s.shippers,
-                                              s.suppliers, s.products, s.orders, s.order_details))
-              if spec.widths]
+    tables = [(spec.name, s.table(spec.name), spec.widths, "price" if "price" in spec.names else None)
+              for spec in S.STAGING if spec.widths]
     tables += [(spec.name, read_feed(spark, source_dir, spec), spec.widths,
                 "price" if "price" in spec.names else None) for spec in S.FEEDS]
     return Q.column_limit_violations(tables)

@@ -8,7 +8,7 @@ whole currency units, the staging table's NUMERIC scale.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,35 +39,49 @@ def read_landed(spark: SparkSession, source_dir: str, spec: S.TableSpec) -> Data
     return conform(spark.read.parquet(table_path(source_dir, spec.name)), spec)
 
 
-@dataclass(frozen=True)
 class Staging:
-    """The eight typed staging tables of one load."""
-
-    categories: DataFrame
-    customers: DataFrame
-    employees: DataFrame
-    shippers: DataFrame
-    suppliers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_details: DataFrame
+    """The eight typed staging tables of one load.
+
+    Tables are given as DataFrames or as functions that build them; a
+    function runs on first use only, so a job opens just the tables it
+    reads.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
+        missing = [spec.name for spec in S.STAGING if spec.name not in tables]
+        if missing:
+            raise ValueError(f"missing staging tables: {missing}")
+        self._sources = dict(tables)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            source = self._sources[name]
+            self._loaded[name] = source if isinstance(source, DataFrame) else source()
+        return self._loaded[name]
+
+    categories = property(lambda self: self.table(S.CATEGORIES.name))
+    customers = property(lambda self: self.table(S.CUSTOMERS.name))
+    employees = property(lambda self: self.table(S.EMPLOYEES.name))
+    shippers = property(lambda self: self.table(S.SHIPPERS.name))
+    suppliers = property(lambda self: self.table(S.SUPPLIERS.name))
+    products = property(lambda self: self.table(S.PRODUCTS.name))
+    orders = property(lambda self: self.table(S.ORDERS.name))
+    order_details = property(lambda self: self.table(S.ORDER_DETAILS.name))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            S.CATEGORIES.name: self.categories, S.CUSTOMERS.name: self.customers,
-            S.EMPLOYEES.name: self.employees, S.SHIPPERS.name: self.shippers,
-            S.SUPPLIERS.name: self.suppliers, S.PRODUCTS.name: self.products,
-            S.ORDERS.name: self.orders, S.ORDER_DETAILS.name: self.order_details,
-        }
+        return {spec.name: self.table(spec.name) for spec in S.STAGING}
 
     @classmethod
-    def from_tables(cls, tables: dict[str, DataFrame]) -> "Staging":
-        return cls(*(tables[spec.name] for spec in S.STAGING))
+    def from_tables(cls, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> "Staging":
+        return cls(tables)
 
 
 def read_staging(spark: SparkSession, source_dir: str) -> Staging:
-    """All eight staging tables, conformed, from one folder of landed tables."""
-    return Staging.from_tables({spec.name: read_landed(spark, source_dir, spec) for spec in S.STAGING})
+    """All eight staging tables, conformed, from one folder of landed tables (opened on use)."""
+    def loader(spec: S.TableSpec) -> Callable[[], DataFrame]:
+        return lambda: read_landed(spark, source_dir, spec)
+    return Staging({spec.name: loader(spec) for spec in S.STAGING})
 
 
 def read_feed(spark: SparkSession, source_dir: str, spec: S.TableSpec) -> DataFrame:
