@@ -64,7 +64,10 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.002) -> DataFrame:
     singles = _item_counts(b).where(need)
     kept = b.join(singles.select("product_id"), "product_id", "left_semi")
     pairs = _pairs(kept)
-    frequent_pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")).where(need)
+    # Frequent pairs are few (at most the pair incidences divided by the
+    # threshold) and are read three times: count them once into a table.
+    frequent_pairs = materialize(
+        pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")).where(need))
     fp = bounded_broadcast(frequent_pairs.select("a", "b"))
 
     # Triples (a, b, c), a < b < c, whose three sub-pairs are all frequent.

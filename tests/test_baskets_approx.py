@@ -84,3 +84,22 @@ def test_top_products_within_bounds(spark, tables):
     for p, lines in exact.items():
         if lines > kth + 0.002 * total:
             assert p in got
+
+
+def test_bounded_broadcast_marks_only_small_tables(spark):
+    from starmart.operators.baskets import bounded_broadcast
+
+    import contextlib
+    import io
+
+    def analyzed(frame):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            frame.explain(mode="extended")
+        return out.getvalue().split("== Optimized Logical Plan ==")[0]
+
+    df = spark.range(10)
+    small = bounded_broadcast(df, max_rows=100).join(spark.range(1000), "id")
+    large = bounded_broadcast(df, max_rows=5).join(spark.range(1000), "id")
+    assert "strategy=broadcast" in analyzed(small)
+    assert "strategy=broadcast" not in analyzed(large)
