@@ -82,3 +82,13 @@ def test_loading_twice_replaces_the_table(spark, scratch, warehouse):
     path = _write(scratch, f"ship-{uuid.uuid4().hex}.csv", "a,b,c\n1,Fast,\n2,Slow,123\n")
     ingest_source(spark, path, S.SHIPPERS, warehouse)
     assert ingest_source(spark, path, S.SHIPPERS, warehouse).count() == 2
+
+
+def test_quoted_line_breaks_load_in_multi_line_mode(spark, scratch, warehouse):
+    # Invented category text with a line break inside a quoted value.
+    path = _write(scratch, f"cat-ml-{uuid.uuid4().hex}.csv",
+                  'a,b,c\r\n1,Tools,"first line\r\nsecond line"\r\n2,Paint,plain\r\n')
+    rows = ingest_source(spark, path, S.CATEGORIES, warehouse, multi_line=True).orderBy("category_id").collect()
+    assert [r.category_id for r in rows] == [1, 2]
+    assert rows[0].description.splitlines() == ["first line", "second line"]
+    assert rows[1].description == "plain"
