@@ -64,7 +64,7 @@ def build_star(staging: Staging, warehouse: Warehouse, parallel: int = 4) -> Dat
 def refresh(spark: SparkSession, landing_root: str, warehouse: Warehouse,
             multi_line: bool = False) -> DataFrame:
     """Run the whole job and return the stored fact table."""
-    stage_sources(spark, landing_root, warehouse, multi_line).collect()
+    stage_sources(spark, landing_root, warehouse, multi_line)
     staging = Staging.from_tables({spec.name: warehouse.table(spec.name) for spec in S.STAGING})
     fact = build_star(staging, warehouse)
     tables = dict(staging.by_name())

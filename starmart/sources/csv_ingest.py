@@ -14,6 +14,8 @@ Quoted line breaks need multi_line=True, which reads each file in one task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +61,23 @@ def ingest_source(spark: SparkSession, path: str, spec: S.TableSpec, warehouse:
 
 
 def stage_sources(spark: SparkSession, landing_root: str, warehouse: Warehouse,
-                  multi_line: bool = False) -> DataFrame:
-    """Load all eight sources into staging and report the rows each received."""
+                  multi_line: bool = False, parallel: int = 4) -> DataFrame:
+    """Load all eight sources into staging and report the rows each received.
+
+    The loads are independent, so up to parallel of them run at once (Spark
+    runs jobs from several threads side by side); every load has finished,
+    or the first failure has been raised, before this returns.
+    """
     warehouse.ensure()
-    counts = []
-    for spec in S.STAGING:
-        staged = ingest_source(spark, source_path(landing_root, spec), spec, warehouse, multi_line)
-        counts.append(staged.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(spec.name).alias("table_name"), "row_count"))
+
+    def load(spec: S.TableSpec) -> DataFrame:
+        return ingest_source(spark, source_path(landing_root, spec), spec, warehouse, multi_line)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        staged = list(pool.map(load, S.STAGING))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(spec.name).alias("table_name"), "row_count")
+              for spec, df in zip(S.STAGING, staged)]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
