@@ -111,11 +111,13 @@ def version_history(base: DataFrame, changes: DataFrame, key: str, attrs: list[s
     prev = SQ.previous_values(log, order(1), [key, *attrs], prefix="_p_")
     opens = F.col("_p_" + key).isNull() | (F.col("_p_" + key) != F.col(key)) | _differs(attrs, "_p_")
     starts = prev.where(opens).select(key, "changed_at", "_src", "change_id", *attrs)
-    nxt = SQ.previous_values(starts, order(-1), [key, "changed_at"], prefix="_n_")
+    # One reversed pass gives each start the next start of its key (valid_to)
+    # and its position from the end; a key's versions count down from its
+    # last start, so version = (key's greatest reversed position) - own + 1.
+    nxt = SQ.previous_values(starts, order(-1), [key, "changed_at"], prefix="_n_", number_as="_rev")
     nxt = nxt.withColumn("valid_to", F.when(F.col("_n_" + key) == F.col(key), F.col("_n_changed_at")))
-    numbered = SQ.row_numbers(nxt, order(1), "_rn")
-    first = numbered.groupBy(key).agg(F.min("_rn").alias("_first"))
-    out = numbered.join(first, key).withColumn("version", (F.col("_rn") - F.col("_first") + 1).cast("bigint"))
+    last = nxt.groupBy(key).agg(F.max("_rev").alias("_top"))
+    out = nxt.join(last, key).withColumn("version", (F.col("_top") - F.col("_rev") + 1).cast("bigint"))
     return out.select(key, "version", F.col("changed_at").alias("valid_from"), "valid_to",
                       F.col("valid_to").isNull().alias("is_current"), *attrs)
 

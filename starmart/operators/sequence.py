@@ -109,12 +109,20 @@ def row_numbers(df: DataFrame, keys: list[Column], name: str, num_blocks: int |
 
 def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix: str = "prev_",
                     num_blocks: int | None = None,
-                    single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
-    """Add prefix+c holding column c of the row just before in key order (LAG)."""
+                    single_block_rows: int = SINGLE_BLOCK_ROWS,
+                    number_as: str | None = None) -> DataFrame:
+    """Add prefix+c holding column c of the row just before in key order (LAG).
+
+    With number_as, the same pass also adds that column holding each row's
+    position 1..n in key order, as row_numbers would.
+    """
     w = _in_block(keys)
     r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
-    last = r.groupBy(BLOCK).agg(F.max_by(F.struct(*cols), _key_struct(keys)).alias("_last"))
-    carry = last.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carry"))
+    summary = r.groupBy(BLOCK).agg(F.max_by(F.struct(*cols), _key_struct(keys)).alias("_last"),
+                                   F.count(F.lit(1)).alias("_size"))
+    carry = summary.select(
+        BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carry"),
+        F.coalesce(F.sum("_size").over(_earlier_blocks()), F.lit(0)).alias("_offset"))
     r = r.withColumn(POS, F.row_number().over(w))
     for c in cols:
         r = r.withColumn("_lag_" + c, F.lag(c).over(w))
@@ -122,7 +130,9 @@ def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix:
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col(POS) == 1, F.col("_carry." + c))
                              .otherwise(F.col("_lag_" + c)))
-    return out.drop(BLOCK, POS, "_carry", *["_lag_" + c for c in cols])
+    if number_as:
+        out = out.withColumn(number_as, (F.col(POS) + F.col("_offset")).cast("bigint"))
+    return out.drop(BLOCK, POS, "_carry", "_offset", *["_lag_" + c for c in cols])
 
 
 def running_max_before(df: DataFrame, keys: list[Column], value: str, name: str,

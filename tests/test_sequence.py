@@ -68,3 +68,11 @@ def test_small_inputs_take_one_block_with_the_same_result(spark):
     many = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn", num_blocks=9, single_block_rows=0)
     one = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn")
     assert sorted(many.select("id", "rn").collect()) == sorted(one.select("id", "rn").collect())
+
+
+def test_previous_values_can_also_number_the_rows(spark):
+    df = _frame(spark)
+    got = SQ.previous_values(df, [F.col("k"), F.col("id")], ["id"], num_blocks=5, single_block_rows=0,
+                             number_as="rn")
+    want = df.withColumn("rn", F.row_number().over(Window.orderBy("k", "id")))
+    assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
