@@ -102,12 +102,14 @@ def test_one_bad_source_fails_the_whole_staging(spark, scratch, warehouse):
     # Invented, minimal sources: every table gets one valid row except the
     # order lines, whose quantity is not a number.
     rows = {
-        S.CATEGORIES: "a,b,c\n1,Tools,\n", S.CUSTOMERS: "a,b,c,d,e,f,g\n1,A,,,,,\n",
-        S.EMPLOYEES: "a,b,c,d,e,f\n1,Lee,Sam,,,\n", S.SHIPPERS: "a,b,c\n1,Fast,\n",
-        S.SUPPLIERS: "a,b,c,d,e,f,g,h\n1,Sup,,,,,,\n", S.PRODUCTS: "a,b,c,d,e,f\n1,P,1,1,u,2.5\n",
-        S.ORDERS: "a,b,c,d,e\n1,1,1,2024-01-01 10:00:00,1\n", S.ORDER_DETAILS: "a,b,c,d\n1,1,1,many\n",
+        S.CATEGORIES.name: "a,b,c\n1,Tools,\n", S.CUSTOMERS.name: "a,b,c,d,e,f,g\n1,A,,,,,\n",
+        S.EMPLOYEES.name: "a,b,c,d,e,f\n1,Lee,Sam,,,\n", S.SHIPPERS.name: "a,b,c\n1,Fast,\n",
+        S.SUPPLIERS.name: "a,b,c,d,e,f,g,h\n1,Sup,,,,,,\n",
+        S.PRODUCTS.name: "a,b,c,d,e,f\n1,P,1,1,u,2.5\n",
+        S.ORDERS.name: "a,b,c,d,e\n1,1,1,2024-01-01 10:00:00,1\n",
+        S.ORDER_DETAILS.name: "a,b,c,d\n1,1,1,many\n",
     }
-    for spec, text in rows.items():
-        _write(root, os.path.basename(source_path(root, spec)), text)
+    for spec in S.STAGING:
+        _write(root, os.path.basename(source_path(root, spec)), rows[spec.name])
     with pytest.raises((PySparkException, Py4JJavaError)):
         stage_sources(spark, root, warehouse)
