@@ -117,6 +117,23 @@ def _hash_group(data: np.ndarray, ends: np.ndarray, row: int) -> Iterator[tuple[
     yield from ((row + i, words[cuts[i] : cuts[i + 1]]) for i in range(len(ends) - 1))
 
 
+def line_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(row, hashes of its lines in order, their numbers of words) for every row, letter case kept."""
+    for row, rows, data, ends in text_bytes(texts, GROUP_BYTES):
+        if not len(data):
+            yield from ((row + i, np.zeros(1, np.uint64), np.zeros(1, np.int64)) for i in range(rows))
+            continue
+        sums = np.r_[np.uint64(0), _sums(data, _CASED)]
+        solid = ~_SPACE[data]
+        words = np.r_[0, np.cumsum(solid & np.r_[True, ~solid[:-1]])]
+        breaks = np.flatnonzero(data == 10)
+        for i in range(rows):
+            own = breaks[slice(*np.searchsorted(breaks, ends[i : i + 2]))]
+            begin, end = np.r_[ends[i], own + 1], np.r_[own, ends[i + 1]]
+            hashes = mix((sums[end] - sums[begin]) * _POWERS[1][np.minimum(begin, len(data) - 1)])
+            yield row + i, hashes, words[end] - words[begin]
+
+
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every run of n words, in order; of the whole sequence if it is shorter."""
     if not len(words):
