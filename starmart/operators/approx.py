@@ -13,13 +13,16 @@ from starmart import schemas as S
 
 
 def distinct_customers_by_country_month(fact: DataFrame, customers: DataFrame,
-                                        rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per customer country and calendar month (HyperLogLog++)."""
+                                        precision: int = 14) -> DataFrame:
+    """Estimated distinct ordering customers per customer country and calendar month.
+
+    A HyperLogLog sketch with 2 ** precision places, which counts small groups almost exactly.
+    """
     joined = fact.select("customer_id", "order_date").join(
         customers.select("customer_id", "country"), "customer_id")
     return joined.groupBy("country", F.year("order_date").cast("bigint").alias("year"),
                           F.month("order_date").cast("bigint").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("customers"))
 
 
 def order_value_quantiles(per_order: DataFrame, customers: DataFrame,

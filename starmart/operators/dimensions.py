@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions.calendar import calendar_date, date_attributes, time_attributes, time_of_day_text
-from starmart.operators.sequence import BLOCKS_PER_PARTITION, row_numbers
+from starmart.operators.sequence import row_numbers
 
 
 def _project(df: DataFrame, spec: S.TableSpec) -> DataFrame:
@@ -89,12 +89,7 @@ def dim_order_time(orders: DataFrame, ts_col: str = "order_date") -> DataFrame:
     """One row per distinct time of day (to the microsecond), ids 1..n ascending.
 
     With fractional seconds this table grows with the orders, so it is
-    numbered block-wise over equal ranges of the day rather than in one task.
+    numbered block-wise rather than in one task.
     """
-    rows = time_rows(orders, ts_col)
-    n = BLOCKS_PER_PARTITION * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal-width ranges of the second of the day follow the full_time order.
-    seconds = F.col("hour") * 3600 + F.col("minute") * 60 + F.col("second")
-    block = F.floor(seconds * n / 86400)
-    numbered = row_numbers(rows, [F.col("full_time")], "order_time_id", num_blocks=n, block=block)
+    numbered = row_numbers(time_rows(orders, ts_col), [F.col("full_time")], "order_time_id")
     return numbered.select(*S.DIM_ORDER_TIME.names)

@@ -45,12 +45,17 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, relation: str,
             child_key: str | None = None) -> DataFrame:
-    """Distinct (relation, child_key, missing_value) for non-NULL fk with no parent row."""
+    """Distinct (relation, child_key, missing_value) for non-NULL fk with no parent row.
+
+    The missing values are found first, among distinct ones, so a value that
+    very many rows hold is compared once.
+    """
     child_key = child_key or child.columns[0]
     refs = child.where(F.col(fk).isNotNull()).select(
         F.col(child_key).alias("child_key"), F.col(fk).alias("missing_value"))
-    parents = parent.select(F.col(pk).alias("missing_value")).distinct()
-    missing = refs.join(parents, "missing_value", "left_anti").distinct()
+    unknown = refs.select("missing_value").distinct().join(
+        parent.select(F.col(pk).alias("missing_value")), "missing_value", "left_anti")
+    missing = refs.join(unknown, "missing_value", "left_semi").distinct()
     return missing.select(F.lit(relation).alias("relation"),
                           F.col("child_key").cast("bigint"), F.col("missing_value").cast("bigint"))
 
@@ -142,10 +147,11 @@ def dropped_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
     """Staged lines that yield no fact row, with the first reason that applies."""
     order_dates = orders.groupBy("order_id").agg(
         F.max(F.col("order_date").isNotNull()).alias("_has_date"))
-    known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    tagged = lines.join(order_dates, "order_id", "left").join(known, "product_id", "left")
+    unknown = lines.select("product_id").distinct().join(
+        products.select("product_id"), "product_id", "left_anti").withColumn("_unknown", F.lit(True))
+    tagged = lines.join(order_dates, "order_id", "left").join(unknown, "product_id", "left")
     reason = (F.when(F.col("order_id").isNull() | F.col("_has_date").isNull(), F.lit(REASON_NO_ORDER))
-              .when(F.col("product_id").isNull() | F.col("_known").isNull(), F.lit(REASON_NO_PRODUCT))
+              .when(F.col("product_id").isNull() | F.col("_unknown"), F.lit(REASON_NO_PRODUCT))
               .when(~F.col("_has_date"), F.lit(REASON_NO_ORDER_DATE)))
     return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "order_detail_id", "order_id", "product_id", "quantity", "reason")
@@ -162,11 +168,9 @@ def load_audit(tables: dict[str, DataFrame], dropped: DataFrame) -> DataFrame:
     """Row count per table, and dropped staged lines per reason (zero included)."""
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("item"), "row_count") for name, df in tables.items()]
-    per_reason = dropped.groupBy("reason").agg(F.count(F.lit(1)).alias("_n"))
-    for reason, item in AUDIT_REASONS.items():
-        counts.append(per_reason.where(F.col("reason") == reason).agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count")).select(
-            F.lit(item).alias("item"), F.col("row_count").cast("bigint")))
+    per_reason = dropped.agg(*[F.count_if(F.col("reason") == reason).alias(item)
+                               for reason, item in AUDIT_REASONS.items()])
+    counts.append(per_reason.unpivot([], list(AUDIT_REASONS.values()), "item", "row_count"))
     return _union(counts)
 
 

@@ -2,14 +2,12 @@
 
 An unpartitioned window (ROW_NUMBER() OVER (ORDER BY x)) and a window keyed
 by a hot value both run in one task. These helpers cut the ordering into
-blocks of about equal size instead: a small sample of the sort keys fixes
-the block bounds, which enter the plan as literals, so every row's block is
-a pure function of its key and is the same on every recomputation (a task
-retried after an executor loss lands its rows in the same blocks). Each
-block is scanned by a window partitioned on the block, and what a block
-needs from the blocks before it travels through a table with one row per
-block, which is broadcast. An input counted at or below SINGLE_BLOCK_ROWS
-is a single block: a bounded sort in one task beats sampling bounds.
+blocks of about equal size instead: the rows are range-partitioned on the
+sort keys, and the partition number is written with them, so a row's block
+stays the same however often a task is repeated. Each block is scanned by a
+window partitioned on the block, and what a block needs from the blocks
+before it travels through a table with one row per block, which is
+broadcast.
 
 Sort keys are ascending and must form a total order (ties broken down to a
 unique column); each key is an atomic, non-NULL value (number, string or
@@ -25,65 +23,16 @@ from starmart.sources.tables import materialize
 
 BLOCK = "_seq_block"
 POS = "_seq_pos"
-# Sampled keys per block when fixing the bounds.
-SAMPLE_PER_BLOCK = 20
-# Blocks per shuffle partition: several small blocks hashed onto each task
-# even out the load better than one block per task.
-BLOCKS_PER_PARTITION = 4
-# Up to this many rows (counted first) one block holds them all: one task
-# sorts a bounded, counted input faster than sampling bounds would take.
-SINGLE_BLOCK_ROWS = 1_000_000
 
 
 def _key_struct(keys: list[Column]) -> Column:
     return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
 
 
-def _bound_struct(values, types) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
-
-
-def _block_expr(key: Column, bounds: list[tuple], types) -> Column:
-    """Number of bounds at or below key, as a balanced tree of comparisons."""
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= _bound_struct(bounds[mid], types), tree(mid + 1, hi)).otherwise(tree(lo, mid))
-    return tree(0, len(bounds))
-
-
-def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = None,
-                  block: Column | None = None,
-                  single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
-    """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts.
-
-    A caller that knows a block function of the key (non-decreasing along
-    the key order, such as equal-width ranges of a bounded key) passes it as
-    block; otherwise bounds are sampled from the rows.
-    """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = num_blocks or BLOCKS_PER_PARTITION * partitions
-    if block is not None:
-        return df.withColumn(BLOCK, block.cast("int")).repartition(partitions, BLOCK)
-    # The rows are read three times (count, sample, scan): materialise them
-    # once in the shared checkpoint folder, which also cuts the lineage that
-    # chained scans would otherwise recompute.
-    keyed = materialize(df.withColumn("_seq_key", _key_struct(keys)))
-    total = keyed.count()
-    bounds: list[tuple] = []
-    if total <= single_block_rows:
-        return keyed.withColumn(BLOCK, F.lit(0)).repartition(1, BLOCK).drop("_seq_key")
-    if n > 1 and total > n:
-        fraction = min(1.0, SAMPLE_PER_BLOCK * n / total)
-        sample = (keyed.select("_seq_key").sample(fraction=fraction, seed=20240101)
-                  .distinct().orderBy("_seq_key").collect())
-        step = max(1, len(sample) // n)
-        bounds = [tuple(r[0]) for r in sample[step::step]][: n - 1]
-    types = [f.dataType for f in keyed.schema["_seq_key"].dataType.fields]
-    block = _block_expr(F.col("_seq_key"), bounds, types) if bounds else F.lit(0)
-    return keyed.withColumn(BLOCK, block).repartition(partitions, BLOCK).drop("_seq_key")
+def assign_blocks(df: DataFrame, keys: list[Column], num_blocks: int | None = None) -> DataFrame:
+    """Add BLOCK (0..b) so that blocks follow the key order and hold similar row counts."""
+    n = num_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *keys).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def _in_block(keys: list[Column]):
@@ -94,10 +43,9 @@ def _earlier_blocks():
     return Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def row_numbers(df: DataFrame, keys: list[Column], name: str, num_blocks: int | None = None,
-                block: Column | None = None, single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[Column], name: str, num_blocks: int | None = None) -> DataFrame:
     """Add name = 1..n in key order, as ROW_NUMBER() OVER (ORDER BY keys)."""
-    r = assign_blocks(df, keys, num_blocks, block, single_block_rows)
+    r = assign_blocks(df, keys, num_blocks)
     sizes = r.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         BLOCK, F.coalesce(F.sum("_size").over(_earlier_blocks()), F.lit(0)).alias("_offset"))
@@ -109,7 +57,6 @@ def row_numbers(df: DataFrame, keys: list[Column], name: str, num_blocks: int |
 
 def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix: str = "prev_",
                     num_blocks: int | None = None,
-                    single_block_rows: int = SINGLE_BLOCK_ROWS,
                     number_as: str | None = None) -> DataFrame:
     """Add prefix+c holding column c of the row just before in key order (LAG).
 
@@ -117,7 +64,7 @@ def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix:
     position 1..n in key order, as row_numbers would.
     """
     w = _in_block(keys)
-    r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
+    r = assign_blocks(df, keys, num_blocks)
     summary = r.groupBy(BLOCK).agg(F.max_by(F.struct(*cols), _key_struct(keys)).alias("_last"),
                                    F.count(F.lit(1)).alias("_size"))
     carry = summary.select(
@@ -136,10 +83,9 @@ def previous_values(df: DataFrame, keys: list[Column], cols: list[str], prefix:
 
 
 def running_max_before(df: DataFrame, keys: list[Column], value: str, name: str,
-                       num_blocks: int | None = None,
-                       single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
+                       num_blocks: int | None = None) -> DataFrame:
     """Add name = greatest value over all rows strictly before in key order; NULLs skipped."""
-    r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
+    r = assign_blocks(df, keys, num_blocks)
     maxima = r.groupBy(BLOCK).agg(F.max(value).alias("_bmax"))
     carry = maxima.select(BLOCK, F.max("_bmax").over(_earlier_blocks()).alias("_carry"))
     w = _in_block(keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -150,9 +96,9 @@ def running_max_before(df: DataFrame, keys: list[Column], value: str, name: str,
 
 
 def running_sum(df: DataFrame, keys: list[Column], value: str, name: str,
-                num_blocks: int | None = None, single_block_rows: int = SINGLE_BLOCK_ROWS) -> DataFrame:
+                num_blocks: int | None = None) -> DataFrame:
     """Add name = sum of value over all rows up to and including this one; NULLs skipped."""
-    r = assign_blocks(df, keys, num_blocks, single_block_rows=single_block_rows)
+    r = assign_blocks(df, keys, num_blocks)
     sums = r.groupBy(BLOCK).agg(F.sum(value).alias("_bsum"))
     carry = sums.select(BLOCK, F.sum("_bsum").over(_earlier_blocks()).alias("_carry"))
     r = r.withColumn("_local", F.sum(value).over(

@@ -22,8 +22,9 @@ same rows, so a load stopped part way and started again leaves no
 duplicate or missing rows. Touched dates are collected to the driver; they
 are calendar dates, at most 366 a year.
 
-A partition whose orders all disappear from the inputs keeps its old rows,
-since dynamic overwrite only replaces partitions that receive rows.
+Dynamic overwrite only replaces partitions that receive rows, so every
+touched date also gets one row without an order, which reads leave out: a date
+whose orders all moved or vanished ends up empty.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def _write_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
-    fact = spark.read.parquet(_path(root, FACT))
+    fact = spark.read.parquet(_path(root, FACT)).where("order_id IS NOT NULL")
     return fact.select(*[F.col(c).cast(t).alias(c) for c, t in S.FACT_ORDER_DETAILS.columns])
 
 
@@ -110,7 +111,7 @@ def merge_load(spark: SparkSession, staging: Staging, root: str) -> DataFrame:
     # 2. Orders whose fact rows changed, and the dates they sit on.
     lines_now = FX.order_line_fact(s.order_details, s.orders, s.products)
     now = fingerprints(lines_now).alias("n")
-    before = spark.read.parquet(_path(root, PRINTS)).alias("b")
+    before = spark.read.parquet(_path(root, PRINTS)).where("order_id IS NOT NULL").alias("b")
     on = (F.col("n.order_id") == F.col("b.order_id")) & (F.col("n.full_date") == F.col("b.full_date"))
     changed = now.join(before, on, "full_outer").where(
         ~F.col("n.rows").eqNullSafe(F.col("b.rows")) | ~F.col("n.hash_sum").eqNullSafe(F.col("b.hash_sum")))
@@ -118,14 +119,17 @@ def merge_load(spark: SparkSession, staging: Staging, root: str) -> DataFrame:
     if not touched:
         return read_fact(spark, root)
 
+    emptied = dates.where(F.col("full_date").isin(touched)).select(PARTITION)
+
     # 3. Rewrite the touched date partitions from the current inputs.
     in_touched = calendar_date(F.col("order_date")).isin(touched)
     orders = s.orders.where(in_touched)
     lines = s.order_details.join(orders.select("order_id").distinct(), "order_id", "left_semi")
     fact = FX.order_line_fact(lines, orders, s.products, dates, times)
-    _write_partitions(fact, _path(root, FACT), dynamic=True)
+    _write_partitions(fact.unionByName(emptied, allowMissingColumns=True), _path(root, FACT), dynamic=True)
 
     # 4. Fingerprints of the touched dates.
     prints = fingerprints(FX.order_line_fact(lines, orders, s.products))
-    _write_partitions(_keyed_prints(prints, dates), _path(root, PRINTS), dynamic=True)
+    _write_partitions(_keyed_prints(prints, dates).unionByName(emptied, allowMissingColumns=True),
+                      _path(root, PRINTS), dynamic=True)
     return read_fact(spark, root)

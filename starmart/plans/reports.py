@@ -167,8 +167,9 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, k: int = 5)
     partition before the shuffle (window group limit), so a large category
     does not move all its products to one task.
     """
-    joined = fact.select("product_id", "order_price") \
-        .join(products.select("product_id", "category_name"), "product_id")
+    # Summed before the join, which then has one row for a best seller.
+    sums = fact.groupBy("product_id").agg(F.sum("order_price").alias("order_price"))
+    joined = sums.join(products.select("product_id", "category_name"), "product_id")
     per_product = joined.groupBy("category_name", "product_id").agg(_sum_money("order_price", "revenue"))
     w = Window.partitionBy("category_name").orderBy(F.desc_nulls_last("revenue"), F.asc("product_id"))
     ranked = per_product.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -9,11 +9,14 @@ session's settings, which on a cluster name shared storage.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_SUBDIR = "starmart"
+# Folders that materialize wrote in this process.
+_written: list[str] = []
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -56,14 +59,30 @@ def materialize(df: DataFrame) -> DataFrame:
     Cuts the lineage (a recomputation after an executor loss starts from
     these files) and lets several passes read the rows without recomputing
     them. Columnar files are cheaper to write and scan than an RDD
-    checkpoint of rows.
+    checkpoint of rows. The files go when the Python process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if not _written:
+        atexit.register(_remove_written, spark)
+    _written.append(path)
     return spark.read.parquet(path)
 
 
+def _remove_written(spark: SparkSession) -> None:
+    """Remove what materialize wrote in this process, if its session still runs."""
+    if spark.sparkContext._jsc is not None:
+        for path in _written:
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder through the file system that Spark uses; call only for one's own."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at path with df and return the table as written."""
     writer = df.write.mode("overwrite")

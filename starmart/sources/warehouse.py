@@ -1,22 +1,31 @@
-"""A warehouse namespace: a catalog database whose tables Spark manages.
+"""A warehouse namespace: a catalog database with tables that are replaced whole.
 
-Tables are saved with saveAsTable into the namespace, so they can be
-queried by name with spark.sql, replaced atomically per table by an
-overwrite, and dropped together with their files.
+Each write of a table goes to a new folder, and the table is then pointed at it.
+Readers find the old contents until then and the new ones after, and a write that
+is stopped leaves files that no later run trips over.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.tables import remove_folder
+
 
 class Warehouse:
-    """Tables of one namespace, stored under an optional location."""
+    """Tables of one namespace, stored under an optional location.
+
+    Folders that this object wrote are removed once their table is replaced or
+    dropped. Those of earlier runs stay, for readers that still use them.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         self.spark = spark
         self.namespace = namespace
         self.location = location
+        self._written: dict[str, str] = {}
 
     def ensure(self) -> "Warehouse":
         """Create the namespace if it is missing."""
@@ -29,7 +38,17 @@ class Warehouse:
 
     def save(self, table: str, df: DataFrame) -> DataFrame:
         """Replace the table's contents with df and return the table as stored."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        root = self.spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
+        folder = f"{root}/{table}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        if self.exists(table) and self.table(table).dtypes == df.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self._forget(table)
+        self._written[table] = folder
         return self.table(table)
 
     def table(self, table: str) -> DataFrame:
@@ -39,5 +58,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def drop(self, table: str) -> None:
-        """Drop a managed table and its files."""
+        """Drop a table, with its files if this object wrote them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self._forget(table)
+
+    def _forget(self, table: str) -> None:
+        if table in self._written:
+            remove_folder(self.spark, self._written.pop(table))

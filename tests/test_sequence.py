@@ -27,7 +27,7 @@ def _frame(spark):
 
 def test_row_numbers_equal_a_global_row_number(spark):
     df = _frame(spark)
-    got = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn", num_blocks=7, single_block_rows=0)
+    got = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn", num_blocks=7)
     want = df.withColumn("rn", F.row_number().over(Window.orderBy("k", "id")))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
 
@@ -40,7 +40,7 @@ def test_row_numbers_on_one_row_and_on_no_rows(spark):
 
 def test_previous_values_equal_lag(spark):
     df = _frame(spark)
-    got = SQ.previous_values(df, [F.col("k"), F.col("id")], ["id", "v"], num_blocks=5, single_block_rows=0)
+    got = SQ.previous_values(df, [F.col("k"), F.col("id")], ["id", "v"], num_blocks=5)
     w = Window.orderBy("k", "id")
     want = df.withColumn("prev_id", F.lag("id").over(w)).withColumn("prev_v", F.lag("v").over(w))
     cols = ["id", "prev_id", "prev_v"]
@@ -49,7 +49,7 @@ def test_previous_values_equal_lag(spark):
 
 def test_running_max_before_equals_window(spark):
     df = _frame(spark)
-    got = SQ.running_max_before(df, [F.col("id")], "v", "m", num_blocks=6, single_block_rows=0)
+    got = SQ.running_max_before(df, [F.col("id")], "v", "m", num_blocks=6)
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert sorted(got.select("id", "m").collect()) == sorted(want.select("id", "m").collect())
@@ -57,22 +57,28 @@ def test_running_max_before_equals_window(spark):
 
 def test_running_sum_equals_window(spark):
     df = _frame(spark)
-    got = SQ.running_sum(df, [F.col("k"), F.col("id")], "v", "s", num_blocks=4, single_block_rows=0)
+    got = SQ.running_sum(df, [F.col("k"), F.col("id")], "v", "s", num_blocks=4)
     w = Window.orderBy("k", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("s", F.sum("v").over(w))
     assert sorted(got.select("id", "s").collect()) == sorted(want.select("id", "s").collect())
 
 
-def test_small_inputs_take_one_block_with_the_same_result(spark):
+def test_the_number_of_blocks_does_not_change_the_result(spark):
     df = _frame(spark)
-    many = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn", num_blocks=9, single_block_rows=0)
+    many = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn", num_blocks=9)
     one = SQ.row_numbers(df, [F.col("k"), F.col("id")], "rn")
     assert sorted(many.select("id", "rn").collect()) == sorted(one.select("id", "rn").collect())
 
 
 def test_previous_values_can_also_number_the_rows(spark):
     df = _frame(spark)
-    got = SQ.previous_values(df, [F.col("k"), F.col("id")], ["id"], num_blocks=5, single_block_rows=0,
+    got = SQ.previous_values(df, [F.col("k"), F.col("id")], ["id"], num_blocks=5,
                              number_as="rn")
     want = df.withColumn("rn", F.row_number().over(Window.orderBy("k", "id")))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
+
+
+def test_blocks_are_even(spark):
+    rows = spark.range(40_000).select((F.xxhash64("id") % 1000).alias("k"), "id")
+    sizes = sorted(r["count"] for r in SQ.assign_blocks(rows, [F.col("k"), F.col("id")], 50).groupBy(SQ.BLOCK).count().collect())
+    assert len(sizes) >= 45 and sizes[-1] <= 3 * sizes[len(sizes) // 2]
