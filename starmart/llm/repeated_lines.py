@@ -105,7 +105,8 @@ def delete_repeats(documents: DataFrame, gram: int = GRAM_WORDS, passage: int =
     runs = pairs.select("doc", "lines", "words", "other", "matches").mapInArrow(
         lambda batches: _extend(batches, passage), "doc struct<id: bigint, mark: bigint>, first int, last int")
     deleted = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    found = texts.join(materialize(deleted), "doc", "left").withColumn("all", F.split("text", "\n", -1))
+    # Joined by sorting at every size; the deleted runs grow with the corpus.
+    found = texts.join(materialize(deleted).hint("merge"), "doc", "left").withColumn("all", F.split("text", "\n", -1))
     stays = lambda _, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i < r["last"]))
     found = found.withColumn("left", F.when(F.col("runs").isNull(), F.col("all")).otherwise(F.filter("all", stays)))
     n, left = (F.coalesce(F.size(c), F.lit(0)).cast("bigint") for c in ("all", "left"))
