@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import materialize, read
 
-SAMPLE = 4096
+SAMPLE = 2048
 LEVELS = 4  # 2 ** LEVELS parts
 GRAPH_NEIGHBOURS = 10
 RECALL = 0.98
@@ -43,9 +43,9 @@ def _cut(links: np.ndarray, nodes: np.ndarray, levels: int) -> list[np.ndarray]:
     if levels == 0 or len(nodes) < 2:
         return [nodes]
     own = links[np.ix_(nodes, nodes)]
-    root = np.sqrt(own.sum(1) + 1e-3)
+    root = np.sqrt(own.sum(1) + np.float32(1e-3))
     even = own / root[:, None] / root
-    top, v = root / np.linalg.norm(root), np.random.default_rng(levels).standard_normal(len(nodes))
+    top, v = root / np.linalg.norm(root), np.random.default_rng(levels).standard_normal(len(nodes), np.float32)
     for _ in range(60):
         v -= top * (top @ v)
         v = even @ v + v
@@ -65,7 +65,8 @@ def learn_parts(x: np.ndarray, levels: int = LEVELS) -> Router:
     if k < 1:
         return Router(np.zeros((x.shape[1], 1)), np.zeros(1), 1)
     near = np.argpartition(far, k - 1, axis=1)[:, :k]
-    links = np.zeros(far.shape, np.float32)
+    del far
+    links = np.zeros((len(x), len(x)), np.float32)
     links[np.arange(len(x))[:, None], near] = 1
     parts = _cut(np.maximum(links, links.T), np.arange(len(x)), levels)
     label = np.zeros(len(x), int)
