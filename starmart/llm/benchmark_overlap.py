@@ -92,11 +92,12 @@ def _matches(text: np.ndarray, held: np.ndarray, items: Items) -> Iterator[tuple
         found = np.zeros((len(own), len(items.ids)), bool)
         for b in range(BLOCKS):
             found |= items.index[b, prints[:, b]]
-        for w, i in np.argwhere(found):
-            if np.bitwise_count(prints[w] ^ items.prints[i]).sum() <= RADIUS:
-                alike = _similarity(np.sort(windows[own[w]]), items.shingles[i])
-                if alike >= SIMILARITY:
-                    yield int(items.ids[i]), int(own[w]), float(alike)
+        w, i = np.nonzero(found)
+        near = np.bitwise_count(prints[w] ^ items.prints[i]).sum(1) <= RADIUS
+        for w, i in zip(w[near], i[near]):
+            alike = _similarity(np.sort(windows[own[w]]), items.shingles[i])
+            if alike >= SIMILARITY:
+                yield int(items.ids[i]), int(own[w]), float(alike)
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
