@@ -28,9 +28,11 @@ SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 0
 #: Texts are encoded in pieces of about this many bytes.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
+#: Words given to the tokenizer at a time; its answers take far more memory than their ids.
+WORDS_AT_ONCE = 4096
 #: Encoded words that a worker remembers; beyond this it starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
@@ -56,11 +58,15 @@ class WordEncoder:
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode the words, whose hashes are sorted and new."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = self.used + np.cumsum([len(x) for x in found])
+        lengths, parts = [], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False)]
+            lengths += map(len, found)
+            parts.append(np.array([i for x in found for i in x], np.uint32))
+        ends = self.used + np.cumsum(lengths)
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : ends[-1]] = [i for x in found for i in x]
+        self.ids[self.used : ends[-1]] = np.concatenate(parts)
         at = np.searchsorted(self.known, hashes)
         self.place = np.insert(self.place, at, np.arange(len(hashes)) + len(self.known))
         self.known = np.insert(self.known, at, hashes)
