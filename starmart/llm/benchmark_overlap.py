@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.memory import give_back
 from starmart.llm.tables import materialize, read
 from starmart.llm.wordhash import distinct, shingles, word_hashes
 
@@ -144,6 +145,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[Items]) -> Iterator[p
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(firsts, pa.int64()), pa.array(alike, pa.float64())],
             ["doc_id", "item_id", "first_word", "similarity"])
+    give_back()
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.memory import give_back
 from starmart.llm.tables import read
 
 SLOTS = 1 << 14
@@ -109,6 +110,7 @@ def language_of(model: LanguageModel, text: str = "text") -> Column:
                 best[at : at + 64] = np.where(real, found.argmax(1), len(names) - 1)
                 scores[at : at + 64] = np.where(real, np.clip(found.max(1), 0, 1), 0)
             yield pd.DataFrame({"lang_pred": names[best], "score": scores})
+        give_back()
 
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     return F.pandas_udf(score, "lang_pred string, score double")(lettered)

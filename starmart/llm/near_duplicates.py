@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.memory import give_back
 from starmart.llm.tables import materialize, read
 from starmart.llm.wordhash import distinct, mix, shingles, word_hashes
 
@@ -94,6 +95,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["key"], sizes, classes, _binary(signatures)],
             ["doc_id", "key", "n_shingles", "class", "signature"])
+    give_back()
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -192,6 +194,7 @@ def _member_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays(
             [*taken.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
             ["class", "cluster", "blocks", "shingles"])
+    give_back()
 
 
 def _link(table: pa.Table, percent: int) -> pa.Table:

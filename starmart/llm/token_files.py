@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.memory import give_back
 from starmart.llm.tables import materialize, shuffle_partitions
 from starmart.llm.wordhash import text_bytes, unit_hashes
 from starmart.sources.tables import checkpoint_dir
@@ -159,6 +160,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                 padded = np.concatenate([rest, np.zeros(-len(rest) % SEQUENCE, np.uint32)])
                 sequences.write_batch(_batch(padded, len(rest), schema))
         yield pa.RecordBatch.from_pydict({"path": [path], "part": [part], "documents": [count], "tokens": [tokens]})
+        give_back()
 
     return materialize(ordered.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(
         write, "path string, part bigint, documents bigint, tokens bigint"))
