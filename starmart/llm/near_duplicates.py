@@ -163,7 +163,9 @@ def _exact_links(rows: DataFrame, clusters: DataFrame, words: int, percent: int)
     ).withColumn("group", F.coalesce("group", "class")))
     counts = groups.groupBy("cluster", "group").agg(F.count("*").alias("members"))
     largest = counts.groupBy("cluster").agg(F.max_by("group", F.struct("members", "group")).alias("main"))
-    outside = groups.join(largest, "cluster").where(F.col("group") != F.col("main"))
+    outside = materialize(groups.join(largest, "cluster").where(F.col("group") != F.col("main")))
+    if outside.isEmpty():
+        return links
     parts = outside.groupBy("cluster").agg(F.ceil(F.count("*") / SHARED).cast("int").alias("parts"))
     # Each part of the classes outside the largest group meets each block of all classes.
     part = F.pmod(F.xxhash64("class", F.lit(2)), "parts").cast("int")
@@ -176,7 +178,8 @@ def _exact_links(rows: DataFrame, clusters: DataFrame, words: int, percent: int)
 
 def _compare(rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within each (cluster, block) of members(class, key, cluster, blocks)."""
-    sets = members.join(rows.select("key", "text"), "key").mapInArrow(
+    # The members grow with the corpus, so they are never broadcast.
+    sets = members.hint("merge").join(rows.select("key", "text"), "key").mapInArrow(
         lambda batches: _member_sets(batches, words), "class bigint, cluster bigint, blocks array<int>, shingles array<bigint>")
     bins = 64 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (sets.select("class", "cluster", F.explode("blocks").alias("block"), "shingles")
