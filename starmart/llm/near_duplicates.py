@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.memory import give_back
-from starmart.llm.tables import materialize, read
+from starmart.llm.tables import materialize, read, shuffle_partitions
 from starmart.llm.wordhash import distinct, mix, shingles, word_hashes
 
 CHUNKS, WIDTH = 13, 6
@@ -148,14 +148,16 @@ def _exact_links(rows: DataFrame, clusters: DataFrame, words: int, percent: int)
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     sized = clusters.join(sizes, "cluster")
     small = sized.where(F.col("size") <= BLOCK).select(
-        "class", "key", "cluster", F.array(F.lit(0)).alias("blocks"))
+        "class", "key", "cluster", F.array(F.lit(0)).alias("blocks"), F.lit(False).alias("cut"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     everywhere = F.pmod(F.xxhash64("class", F.lit(1)), "size") < SHARED
     large = sized.where(F.col("size") > BLOCK).withColumn("n", blocks)
     home = F.pmod(F.xxhash64("class"), "n").cast("int")
     cut = large.select("class", "key", "cluster",
-                       F.when(everywhere, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.array(home)).alias("blocks"))
-    links = materialize(_compare(rows, small.unionAll(cut), words, percent))
+                       F.when(everywhere, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.array(home)).alias("blocks"), F.lit(True).alias("cut"))
+    # The members grow with the corpus, so they are never broadcast. All texts are shuffled this once.
+    members = materialize(small.unionAll(cut).hint("merge").join(rows.select("key", "text"), "key").drop("key"))
+    links = materialize(_compare(members, words, percent))
     if large.isEmpty():
         return links
     groups = materialize(large.join(
@@ -170,18 +172,18 @@ def _exact_links(rows: DataFrame, clusters: DataFrame, words: int, percent: int)
     # Each part of the classes outside the largest group meets each block of all classes.
     part = F.pmod(F.xxhash64("class", F.lit(2)), "parts").cast("int")
     met = groups.join(parts, "cluster").select(
-        "class", "key", "cluster", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("n") + home).alias("blocks"))
+        "class", "cluster", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("n") + home).alias("blocks"))
     visitors = outside.join(parts, "cluster").select(
-        "class", "key", "cluster", F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda b: part * F.col("n") + b).alias("blocks"))
-    return links.unionAll(_compare(rows, visitors.unionAll(met), words, percent))
+        "class", "cluster", F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda b: part * F.col("n") + b).alias("blocks"))
+    texts = members.where("cut").select("class", "text")
+    return links.unionAll(_compare(visitors.unionAll(met).join(texts, "class"), words, percent))
 
 
-def _compare(rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within each (cluster, block) of members(class, key, cluster, blocks)."""
-    # The members grow with the corpus, so they are never broadcast.
-    sets = members.hint("merge").join(rows.select("key", "text"), "key").mapInArrow(
+def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links within each (cluster, block) of members(class, cluster, blocks, text)."""
+    sets = members.select("class", "cluster", "blocks", "text").mapInArrow(
         lambda batches: _member_sets(batches, words), "class bigint, cluster bigint, blocks array<int>, shingles array<bigint>")
-    bins = 64 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bins = 64 * shuffle_partitions(members.sparkSession)
     return (sets.select("class", "cluster", F.explode("blocks").alias("block"), "shingles")
             .withColumn("bin", F.pmod(F.xxhash64("cluster", "block"), F.lit(bins)))
             .groupBy("bin").applyInArrow(lambda table: _link(table, percent), "a bigint, b bigint"))
