@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from starmart.llm import near_duplicates
 from starmart.llm.benchmark_overlap import benchmark_matches
 from starmart.llm.language_id import language_of, train
 from starmart.llm.near_duplicates import near_duplicate_groups
@@ -47,6 +48,21 @@ def test_near_duplicate_groups(spark):
     assert all(r["kept"] == (r["doc_id"] is not None and r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_clusters_cut_into_blocks(spark, monkeypatch):
+    """Invented versions of one text, in a cluster larger than a block and with members outside its main group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "SHARED", 3)
+    rnd, rows = random.Random(3), []
+    for i in range(90):
+        words = [f"w{k}" for k in range(60)]
+        for _ in range(rnd.choice([0, 1, 2, 3, 5])):
+            words[rnd.randrange(60)] = f"x{rnd.randrange(10**6)}"
+        rows.append((i, " ".join(words), "s", 1))
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words=2).collect()
+    expected = plain_groups(rows)
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: expected[i] for i, *_ in rows}
+
+
 def test_benchmark_matches(spark):
     item = " ".join(f"b{i}" for i in range(40))
     other = " ".join(f"c{i}" for i in range(300))
