@@ -80,13 +80,14 @@ def index_items(ids: list[int], texts: list[str | None]) -> list[Items]:
 def _matches(text: np.ndarray, held: np.ndarray, items: Items) -> Iterator[tuple[int, int, float]]:
     """(item, first word, similarity) of the windows like an item; held: shingles of any item."""
     length = items.shingles.shape[1]
-    if len(text) < length:
+    width = min(length, len(text))  # a text shorter than the item is one window
+    if width < SIMILARITY * length:
         return
     sums = np.r_[0, np.cumsum(held)]
-    starts = np.flatnonzero(sums[length:] - sums[:-length] >= SIMILARITY * length)
+    starts = np.flatnonzero(sums[width:] - sums[:-width] >= SIMILARITY * length)
     if not len(starts):
         return
-    windows = np.lib.stride_tricks.sliding_window_view(text, length)
+    windows = np.lib.stride_tricks.sliding_window_view(text, width)
     for at in range(0, len(starts), 4096):
         own = starts[at : at + 4096]
         prints = _fingerprints(windows[own])
@@ -104,8 +105,8 @@ def _matches(text: np.ndarray, held: np.ndarray, items: Items) -> Iterator[tuple
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, first_word and similarity for each item found in a document.
 
-    Searches whole texts for windows of an item's length whose weighted similarity
-    on five-word shingles is 0.8 or more, and returns the best window of each
+    Searches whole texts for windows of an item's length (a shorter text is one
+    window) whose weighted similarity on five-word shingles is 0.8 or more, and returns the best window of each
     document and item, the first one on a tie. Letter case and the kind of white
     space don't matter. Null texts match nothing; rows with a null doc_id are
     searched, too. Items that are null or shorter than five words aren't searched

@@ -61,17 +61,19 @@ def _packed(texts: pd.Series) -> pd.Series:
 def train(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, ridge: float = 1e-2) -> LanguageModel:
     """Fit on up to `per_language` texts of each language in documents(text, lang).
 
-    The texts are those with the smallest hashes. Rows with a null text or lang
-    teach nothing. At most LANGUAGES languages are learned, the most frequent.
+    The texts are those with the smallest hashes, each taken once however often it
+    occurs. Rows with a null text or lang teach nothing. At most LANGUAGES languages
+    are learned, those with the most different texts.
     """
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    known = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
+    known = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
     packed = F.pandas_udf(_packed, "binary")
     # Keep a few more than needed by their hash, then the first of them.
     share = F.element_at(F.create_map(*[x for r in known for x in (F.lit(r["lang"]), F.lit(min(1.0, 2 * (per_language + 20) / r["n"])))]), F.col("lang")) \
         if known else F.lit(0.0)
     mark = F.xxhash64("text")
-    few = labelled.where(F.pmod(mark, F.lit(1 << 30)) < share * (1 << 30)).withColumn("mark", mark)
+    few = (labelled.where(F.pmod(mark, F.lit(1 << 30)) < share * (1 << 30)).withColumn("mark", mark)
+           .groupBy("lang", "mark").agg(F.any_value("text").alias("text")))
     rows = few.select("lang", "mark", packed("text").alias("presence")).orderBy("mark").collect()
     taken: dict[str, list[bytes]] = {r["lang"]: [] for r in known}
     for r in rows:

@@ -66,10 +66,12 @@ def test_clusters_cut_into_blocks(spark, monkeypatch):
 def test_benchmark_matches(spark):
     item = " ".join(f"b{i}" for i in range(40))
     other = " ".join(f"c{i}" for i in range(300))
-    docs = [(1, f"{other} {item.upper()} {other}"), (2, other), (3, item.replace("b20 ", "new ")), (4, None), (5, " ".join(item.split()[:20])), (None, item)]
+    docs = [(1, f"{other} {item.upper()} {other}"), (2, other), (3, item.replace("b20 ", "new ")), (4, None), (5, " ".join(item.split()[:20])), (None, item),
+            (6, item.rsplit(" ", 2)[0])]
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id bigint, text string")
     got = benchmark_matches(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in got if r["similarity"] == 1} == {(1, 7, 300), (None, 7, 0)}
+    assert {r["doc_id"]: r["similarity"] for r in got}[6] == 34 / 36
 
 
 def test_source_mix(spark):
@@ -83,6 +85,6 @@ def test_source_mix(spark):
 
 def test_languages(spark):
     rows = [(f"the old house and the {i} trees", "en") for i in range(30)] + [(f"das alte haus und die {i} wälder", "de") for i in range(30)]
-    model = train(spark.createDataFrame([*rows, (None, "en"), ("x", None)], "text string, lang string"))
+    model = train(spark.createDataFrame([*rows, *[rows[0]] * 500, (None, "en"), ("x", None)], "text string, lang string"))
     asked = spark.createDataFrame([("the house",), ("die wälder",), ("12 34",), (None,)], "text string")
     assert [r[0] for r in asked.select(language_of(model)["lang_pred"]).collect()] == ["en", "de", "und", "und"]
