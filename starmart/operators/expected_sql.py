@@ -338,3 +338,82 @@ SELECT customer_id, orders, last_order, avg_gap_days,
        (epoch_us((SELECT now FROM n)) - epoch_us(last_order)) / 1e6 / 86400 > 3 * avg_gap_days AS lapsing
 FROM g WHERE avg_gap_days IS NOT NULL
 """
+
+_SUPPLIER_ATTRS = ["supplier_name", "contact_name", "address", "city", "postal_code", "country", "phone"]
+SCD2_SUPPLIER_HISTORY_SQL = _history_sql(
+    "suppliers_staging", "(SELECT snapshot_row_id AS change_id, taken_at AS changed_at, * FROM supplier_snapshots)",
+    "supplier_id", _SUPPLIER_ATTRS, False)
+
+
+def _in_force(alias: str, key: str, at: str) -> str:
+    return (f"{alias}.{alias}_key = {key} AND {alias}.valid_from <= {at} "
+            f"AND ({alias}.valid_to IS NULL OR {at} < {alias}.valid_to)")
+
+
+VERSIONED_ORDER_FACT_SQL = _with(f"""
+, c AS (SELECT customer_id AS c_key, * FROM ({SCD2_CUSTOMER_HISTORY_SQL})),
+h AS (SELECT product_id AS h_key, * FROM ({SCD2_PRODUCT_HISTORY_SQL})),
+s AS (SELECT supplier_id AS s_key, * FROM ({SCD2_SUPPLIER_HISTORY_SQL}))
+SELECT f.order_detail_id, f.order_id, f.order_date, f.quantity, f.customer_id, c.version AS customer_version,
+       f.product_id, h.version AS product_version, h.supplier_id, s.version AS supplier_version
+FROM fact f LEFT JOIN c ON {_in_force("c", "f.customer_id", "f.order_date")}
+LEFT JOIN h ON {_in_force("h", "f.product_id", "f.order_date")}
+LEFT JOIN s ON {_in_force("s", "h.supplier_id", "f.order_date")}
+""")
+
+SUPPLIER_ORPHAN_REVENUE_SQL = _with("""
+, r AS (SELECT year(order_date) AS year, month(order_date) AS month, order_price,
+               supplier_id IS NULL OR supplier_id NOT IN (SELECT supplier_id FROM suppliers_staging) AS orphan FROM fact)
+SELECT year, month, count(*) FILTER (WHERE orphan) AS lines, sum(order_price) FILTER (WHERE orphan) AS revenue,
+       CAST(sum(order_price) FILTER (WHERE orphan) AS DOUBLE) / nullif(sum(order_price), 0) AS revenue_share
+FROM r GROUP BY 1, 2 HAVING count(*) FILTER (WHERE orphan) > 0
+""")
+
+BASKET_SIZE_BY_CATEGORY_SQL = _with("""
+, o AS (SELECT order_id, count(DISTINCT product_id) AS products, min(total_quantity) AS units FROM fact GROUP BY order_id),
+c AS (SELECT DISTINCT f.order_id, d.category_name FROM fact f JOIN dim_products d ON f.product_id = d.product_id)
+SELECT category_name, count(*) AS orders, avg(products) AS mean_products, avg(units) AS mean_units
+FROM c JOIN o ON c.order_id = o.order_id GROUP BY category_name
+""")
+
+PRODUCT_ABC_CLASSES_SQL = _with("""
+, r AS (SELECT product_id, sum(order_price) AS revenue FROM fact GROUP BY product_id),
+n AS (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id) AS revenue_rank FROM r),
+s AS (SELECT *, CASE WHEN revenue > 0 THEN coalesce(CAST(sum(revenue) OVER (ORDER BY revenue_rank
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DOUBLE), 0)
+                     / (SELECT sum(revenue) FROM r WHERE revenue > 0) END AS share_before FROM n)
+SELECT *, CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class FROM s
+""")
+
+PRICE_CHANGE_EFFECT_SQL = _with(f"""
+, pc AS ({PRODUCT_PRICE_CHANGES_SQL})
+SELECT pc.product_id, pc.version, pc.changed_at, pc.old_price, pc.new_price,
+       coalesce(sum(f.quantity) FILTER (WHERE f.order_date < pc.changed_at), 0) AS units_before,
+       coalesce(sum(f.quantity) FILTER (WHERE f.order_date >= pc.changed_at), 0) AS units_after
+FROM pc LEFT JOIN fact f ON f.product_id = pc.product_id AND f.order_date >= pc.changed_at - INTERVAL 720 HOUR
+                        AND f.order_date < pc.changed_at + INTERVAL 720 HOUR
+GROUP BY ALL
+""")
+
+CHARGED_REVENUE_CHECK_SQL = _with(f"""
+, h AS (SELECT product_id AS h_key, * FROM ({SCD2_PRODUCT_HISTORY_SQL})),
+r AS (SELECT year(f.order_date) AS year, c.category_name, f.quantity, f.quantity * h.price AS amount, l.charged_price
+      FROM fact f JOIN h ON {_in_force("h", "f.product_id", "f.order_date")}
+      JOIN categories_staging c ON c.category_id = h.category_id
+      LEFT JOIN (SELECT DISTINCT * FROM order_line_charges) l ON l.order_detail_id = f.order_detail_id)
+SELECT year, category_name, sum(amount) AS revenue_then, coalesce(sum(quantity * charged_price), 0) AS revenue_charged,
+       coalesce(sum(amount) FILTER (WHERE charged_price IS NULL), 0) AS revenue_uncharged
+FROM r GROUP BY 1, 2
+""")
+
+CATEGORY_PRICE_INDEX_SQL = _with(f"""
+, h AS (SELECT product_id AS h_key, * FROM ({SCD2_PRODUCT_HISTORY_SQL})),
+w AS (SELECT product_id, sum(quantity) AS weight FROM fact WHERE year(order_date) = 2019 GROUP BY 1 HAVING sum(quantity) IS NOT NULL),
+b AS (SELECT w.*, h.price AS base_price, h.category_id FROM w JOIN h ON {_in_force("h", "w.product_id", "TIMESTAMP '2019-01-01'")}),
+m AS (SELECT unnest(generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH)) AS at)
+SELECT c.category_name, year(m.at) AS year, month(m.at) AS month,
+       100 * CAST(sum(b.weight * h.price) AS DOUBLE) / nullif(sum(b.weight * b.base_price), 0) AS price_index
+FROM b JOIN categories_staging c ON c.category_id = b.category_id CROSS JOIN m
+JOIN h ON {_in_force("h", "b.product_id", "m.at")}
+WHERE h.price IS NOT NULL AND b.base_price IS NOT NULL GROUP BY 1, 2, 3
+""")

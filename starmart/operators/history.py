@@ -87,23 +87,32 @@ def _differs(attrs: list[str], prefix: str) -> Column:
     return reduce(lambda x, y: x | y, checks)
 
 
+def change_log(base: DataFrame | None, changes: DataFrame, key: str, attrs: list[str],
+               start: str = HISTORY_START) -> DataFrame:
+    """The states of each key: its staged row (as of start) and its changes, repeats once."""
+    log = changes.select(key, "changed_at", F.lit(1).alias("_src"), "change_id", *attrs)
+    if base is not None:
+        log = log.unionByName(base.select(
+            key, F.lit(start).cast("timestamp_ntz").alias("changed_at"), F.lit(0).alias("_src"),
+            F.lit(None).cast("bigint").alias("change_id"), *attrs))
+    return log.distinct()
+
+
 def version_history(base: DataFrame, changes: DataFrame, key: str, attrs: list[str],
                     start: str = HISTORY_START) -> DataFrame:
-    """Type 2 versions with [valid_from, valid_to) from a staged state and a change feed.
+    """Type 2 versions with [valid_from, valid_to) from a staged state and a change feed."""
+    return versions(change_log(base, changes, key, attrs, start), key, attrs)
 
-    The change log of a key is its staged row (as of start) followed by its
-    changes by (changed_at, change_id); the staged row sorts first on a tie.
-    A log row opens a version when any attribute differs from the previous
-    log row (NULL equal to NULL). All scans run block-wise over the global
-    log order, so one key with a long history does not hold up one task.
-    """
-    start_ts = F.lit(start).cast("timestamp_ntz")
-    log = base.select(key, *attrs).distinct().select(
-        key, start_ts.alias("changed_at"), F.lit(0).alias("_src"),
-        F.lit(None).cast("bigint").alias("change_id"), *attrs)
-    feed = changes.select(key, "changed_at", F.lit(1).alias("_src"), "change_id", *attrs).distinct()
-    log = log.unionByName(feed)
 
+def versions(log: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Type 2 versions of a change log.
+
+    A key's log is ordered by (changed_at, change_id); its staged row sorts
+    first on a tie. A log row opens a version when any attribute differs from
+    the previous log row (NULL equal to NULL). All scans run block-wise over
+    the global log order, so one key with a long history does not hold up one
+    task.
+    """
     def order(sign: int) -> list[Column]:
         return [sign * F.col(key), sign * wall_clock_micros(F.col("changed_at")),
                 sign * F.col("_src"), sign * F.coalesce(F.col("change_id"), F.lit(0))]
@@ -138,6 +147,21 @@ def in_force(rows: DataFrame, history: DataFrame, key: str, ts_col: str, keep_un
     return joined.drop("_hk", "_vf", "_vt")
 
 
+def with_versions(rows: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Fact rows with customer_version, product_version, supplier_id and supplier_version at order_date.
+
+    The supplier is that of the product version. Where no version is in force
+    the number is null and the row stays.
+    """
+    rows = in_force(rows, customers, "customer_id", "order_date", True, ["version"])
+    rows = rows.withColumnRenamed("_h_version", "customer_version")
+    rows = in_force(rows, products, "product_id", "order_date", True, ["version", "supplier_id"])
+    rows = rows.withColumnsRenamed({"_h_version": "product_version", "_h_supplier_id": "supplier_id"})
+    rows = in_force(rows, suppliers, "supplier_id", "order_date", True, ["version"])
+    return rows.select("order_detail_id", "order_id", "order_date", "quantity", "customer_id", "customer_version",
+                       "product_id", "product_version", "supplier_id", F.col("_h_version").alias("supplier_version"))
+
+
 def price_changes(history: DataFrame, key: str = "product_id") -> DataFrame:
     """Versions whose price differs from the previous version's (NULL equal to NULL)."""
     prev = history.select(key, (F.col("version") + 1).alias("version"),

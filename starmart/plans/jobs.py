@@ -21,6 +21,7 @@ from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
 from starmart.operators import feed_checks as FC
 from starmart.operators import history as H
+from starmart.operators import pricing as P
 from starmart.operators import quality as Q
 from starmart.plans import reports as R
 from starmart.plans.star import Star
@@ -345,6 +346,11 @@ def _product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.withColumn("price", F.col("price").cast(S.MONEY))
 
 
+def _supplier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    snapshots = read_feed(spark, source_dir, S.SUPPLIER_SNAPSHOTS)
+    return H.version_history(read_staging(spark, source_dir).suppliers, snapshots, "supplier_id", S.SUPPLIERS.names[1:])
+
+
 def scd1_upsert_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the employee dimension with the latest change of each employee applied."""
     s = read_staging(spark, source_dir)
@@ -363,6 +369,19 @@ def scd2_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, "dim_products_history", _product_history(spark, source_dir))
 
 
+def scd2_supplier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the versioned supplier dimension, from the staged suppliers and later full exports."""
+    return _written(spark, "dim_suppliers_history", _supplier_history(spark, source_dir))
+
+
+def versioned_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the order-line fact with the customer, product and supplier versions in force at the order date."""
+    rows = _star(spark, source_dir).fact_lines.select(
+        "order_detail_id", "order_id", "order_date", "quantity", "customer_id", "product_id")
+    return _written(spark, "fact_order_versions", H.with_versions(
+        rows, _customer_history(spark, source_dir), _product_history(spark, source_dir), _supplier_history(spark, source_dir)))
+
+
 def scd2_lookup_customer_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact line with the customer version, and country, in force at its order date."""
     fact = _star(spark, source_dir).fact_lines.select(
@@ -482,3 +501,40 @@ def shipper_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_lapse_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with their average order gap, time since last order, and whether they are lapsing."""
     return CA.lapsing_customers(read_staging(spark, source_dir).orders)
+
+
+# Suppliers, baskets and prices -------------------------------------------------------
+
+def supplier_orphan_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month of fact lines whose supplier is unknown."""
+    star = _star(spark, source_dir)
+    return R.supplier_orphan_revenue(star.fact_lines, star.suppliers)
+
+
+def basket_size_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean products and units of the orders that contain each category."""
+    star = _star(spark, source_dir)
+    return R.basket_size_by_category(star.fact_lines, star.products)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in classes A, B and C by the revenue share of those that sell better."""
+    return P.abc_classes(_star(spark, source_dir).fact_lines)
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold in the 30 days before and after each price change."""
+    return P.price_change_effect(H.price_changes(_product_history(spark, source_dir)), _star(spark, source_dir).fact_lines)
+
+
+def charged_revenue_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue at the catalogue prices then in force beside what customers were charged."""
+    star = _star(spark, source_dir)
+    charges = read_feed(spark, source_dir, S.ORDER_LINE_CHARGES)
+    return P.charged_revenue(star.fact_lines, _product_history(spark, source_dir), star.staging.categories, charges)
+
+
+def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index per category, weighted by the units sold in 2019."""
+    star = _star(spark, source_dir)
+    return P.category_price_index(star.fact_lines, _product_history(spark, source_dir), star.staging.categories)

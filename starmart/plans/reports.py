@@ -344,3 +344,34 @@ def shipper_share_by_month(fact: DataFrame, shippers: DataFrame) -> DataFrame:
     month_total = F.sum("orders").over(Window.partitionBy("year", "month"))
     return counts.select("year", "month", "shipper_name", "orders",
                          (F.col("orders") / month_total).alias("share"))
+
+
+def supplier_orphan_revenue(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Lines and revenue per month without a known supplier, and their share of the month's revenue.
+
+    Lines are summed per month and supplier first, so a supplier with very many
+    lines is a handful of rows when suppliers are looked up.
+    """
+    sums = fact.groupBy(F.year("order_date").cast("bigint").alias("year"), F.month("order_date").cast("bigint").alias("month"),
+                        "supplier_id").agg(F.count(F.lit(1)).alias("n"), F.sum("order_price").alias("amount"))
+    known = suppliers.select("supplier_id").distinct().withColumn("known", F.lit(True))
+    orphan = F.col("known").isNull()
+    months = sums.join(known, "supplier_id", "left").groupBy("year", "month").agg(
+        F.sum(F.when(orphan, F.col("n"))).alias("lines"),
+        F.sum(F.when(orphan, F.col("amount"))).cast(_REV).alias("revenue"), F.sum("amount").alias("total"))
+    share = F.when(F.col("total") != 0, F.col("revenue").cast("double") / F.col("total").cast("double"))
+    return months.where(F.col("lines").isNotNull()).select("year", "month", "lines", "revenue", share.alias("revenue_share"))
+
+
+def basket_size_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders that contain each category, and the mean distinct products and units of these whole orders.
+
+    The fact is read once: an order's few products and categories are gathered
+    per order, then the orders are counted under each of their categories.
+    """
+    names = products.select("product_id", "category_name").distinct()
+    orders = fact.select("order_id", "product_id", "total_quantity").join(names, "product_id", "left").groupBy("order_id").agg(
+        F.size(F.collect_set("product_id")).alias("products"), F.max("total_quantity").alias("units"),
+        F.collect_set("category_name").alias("categories"))
+    return orders.select(F.explode("categories").alias("category_name"), "products", "units").groupBy("category_name").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("products").alias("mean_products"), F.avg("units").alias("mean_units"))

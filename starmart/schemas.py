@@ -109,6 +109,12 @@ PRODUCT_UPDATES = _spec("product_updates",
 EMPLOYEE_UPDATES = _spec("employee_updates",
                          [("change_id", LONG), ("employee_id", LONG), ("changed_at", STAMP)]
                          + list(EMPLOYEES.columns[1:]), EMPLOYEE_WIDTHS)
+# Yearly exports of all suppliers, read as changes: each row's id and time of export come first.
+SUPPLIER_SNAPSHOTS = _spec("supplier_snapshots",
+                           [("change_id", LONG), ("changed_at", STAMP)] + list(SUPPLIERS.columns), SUPPLIER_WIDTHS)
+# What customers paid for one unit of an order line, after discount.
+ORDER_LINE_CHARGES = _spec("order_line_charges",
+                           [("order_detail_id", LONG), ("charged_price", T.DecimalType(10, 2))])
 FEEDS = (CUSTOMER_UPDATES, PRODUCT_UPDATES, EMPLOYEE_UPDATES)
 
 # Star schema.

@@ -30,6 +30,14 @@ CASES = [
     (jobs.revenue_by_country_at_order_time, Q.REVENUE_BY_COUNTRY_AT_ORDER_TIME_SQL, True),
     (jobs.revenue_at_historical_prices, Q.REVENUE_AT_HISTORICAL_PRICES_SQL, False),
     (jobs.product_price_changes, Q.PRODUCT_PRICE_CHANGES_SQL, False),
+    (jobs.scd2_supplier_history, Q.SCD2_SUPPLIER_HISTORY_SQL, False),
+    (jobs.versioned_order_fact, Q.VERSIONED_ORDER_FACT_SQL, False),
+    (jobs.supplier_orphan_revenue, Q.SUPPLIER_ORPHAN_REVENUE_SQL, False),
+    (jobs.basket_size_by_category, Q.BASKET_SIZE_BY_CATEGORY_SQL, False),
+    (jobs.product_abc_classes, Q.PRODUCT_ABC_CLASSES_SQL, False),
+    (jobs.price_change_effect, Q.PRICE_CHANGE_EFFECT_SQL, False),
+    (jobs.charged_revenue_check, Q.CHARGED_REVENUE_CHECK_SQL, False),
+    (jobs.category_price_index, Q.CATEGORY_PRICE_INDEX_SQL, False),
 ]
 
 
