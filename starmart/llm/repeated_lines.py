@@ -1,11 +1,10 @@
 """Deleting passages that an earlier document, or an earlier place, already holds.
 
-A passage is a run of whole lines with at least PASSAGE_WORDS words. At every line
-starts a gram, the shortest run of lines with GRAM_WORDS words. Winnowing keeps, of
-the grams within each passage, the one with the smallest hash, so two equal
-passages have a kept gram in common wherever they stand. Each kept gram is joined
-to its first place in the corpus, and the match is extended in both directions
-while the lines agree. Where it makes up a passage, the later copy is deleted.
+A passage is a run of whole lines with at least PASSAGE_WORDS words. Its windows are
+the shortest passages that start or end at a line. Every line of a passage lies in
+one of the windows within it, so a line is deleted just when one of its windows
+stands at an earlier place too. Each window is looked up by its own hash, so it
+meets its own first place, whatever else shares lines with it.
 """
 
 from __future__ import annotations
@@ -20,69 +19,57 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import materialize, read
 from starmart.llm.wordhash import line_hashes, mix
 
-GRAM_WORDS, PASSAGE_WORDS = 25, 50
+PASSAGE_WORDS = 50
+DOC = "doc struct<id: bigint, mark: bigint>"
+_BASE = 0x9E3779B97F4A7C15
+_BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _kept_grams(lines: np.ndarray, words: np.ndarray, gram: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first lines of the grams that winnowing keeps."""
+def _windows(lines: np.ndarray, words: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first lines and exclusive last lines of the shortest passages from and up to each line."""
     sums = np.r_[0, np.cumsum(words)]
-    starts = np.flatnonzero(sums[:-1] + gram <= sums[-1])
-    if not len(starts):
-        return np.zeros(0, np.uint64), starts
-    ends = np.searchsorted(sums, sums[starts] + gram)  # exclusive
-    place = np.arange(len(lines), dtype=np.uint64)
-    powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(lines), 0x9E3779B97F4A7C15, np.uint64)])
-    inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(lines), pow(0x9E3779B97F4A7C15, -1, 2**64), np.uint64)])
-    total = np.r_[np.uint64(0), np.cumsum(mix(lines) * powers[place])]
-    hashes = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    kept = set()
-    for i in range(len(starts)):
-        if sums[starts[i]] + passage > sums[-1]:
-            break
-        last = np.searchsorted(sums, sums[starts[i]] + passage)
-        within = i + np.searchsorted(ends[i:], last, "right")
-        kept.add(i + int(hashes[i:within].argmin()))
-    at = np.array(sorted(kept), int)
-    return hashes[at], starts[at]
-
-
-def _fingerprint(batches: Iterator[pa.RecordBatch], gram: int, passage: int) -> Iterator[pa.RecordBatch]:
-    lists = lambda parts, kind: pa.array([p.astype(kind) for p in parts], pa.list_(pa.from_numpy_dtype(kind)))
+    if sums[-1] < passage:
+        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
+    starts, ends = np.flatnonzero(sums + passage <= sums[-1]), np.flatnonzero(sums >= passage)
+    onward, back = np.searchsorted(sums, sums[starts] + passage), np.searchsorted(sums, sums[ends] - passage, "right") - 1
+    size = len(sums)
+    starts, ends = np.divmod(np.unique(np.r_[starts * size + onward, back * size + ends]), size)
+    powers, inverse = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(lines), base, np.uint64)]) for base in (_BASE, _BASE_INVERSE))
+    total = np.r_[np.uint64(0), np.cumsum(mix(lines) * powers[:-1])]
+    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), starts, ends
+
+
+def _fingerprint(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
+    """A row for each window of each document."""
     for batch in batches:
-        found = [(lines, words, *_kept_grams(lines, words, gram, passage)) for _, lines, words in line_hashes(batch["text"])]
-        lines, words, grams, places = zip(*found) if found else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc"], lists([x.view(np.int64) for x in lines], np.int64), lists(words, np.int32),
-             lists([x.view(np.int64) for x in grams], np.int64), lists(places, np.int32)],
-            ["doc", "lines", "words", "grams", "places"])
-
-
-def _extend(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """The passages around each match: first line and exclusive last line in the later document."""
+        found = [(row, *_windows(lines, words, passage)) for row, lines, words in line_hashes(batch["text"])]
+        found = [f for f in found if len(f[1])]
+        if found:
+            rows, hashes, firsts, lasts = zip(*found)
+            rows = np.repeat(rows, [len(h) for h in hashes])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(hashes).view(np.int64)), batch["doc"].take(pa.array(rows)),
+                 pa.array(np.concatenate(firsts).astype(np.int32)), pa.array(np.concatenate(lasts).astype(np.int32))],
+                ["window", "doc", "first", "last"])
+
+
+def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each document in order, those that touch or overlap made one."""
     for batch in batches:
-        rows, firsts, lasts = [], [], []
-        columns = [batch[c] for c in ("lines", "words", "other", "matches")]
-        for row in range(len(batch)):
-            lines, words, other = (c[row].values.to_numpy() for c in columns[:3])
-            done = {}
-            for match in columns[3][row].as_py():
-                at, there = match["at"], match["there"]
-                if done.get(at - there, -1) > at:
-                    continue  # within the run before
-                back = min(at, there)
-                unlike = np.flatnonzero(lines[at - back : at][::-1] != other[there - back : there][::-1])
-                first = at - (int(unlike[0]) if len(unlike) else back)
-                ahead = min(len(lines) - at, len(other) - there)
-                unlike = np.flatnonzero(lines[at : at + ahead] != other[there : there + ahead])
-                last = at + (int(unlike[0]) if len(unlike) else ahead)
-                done[at - there] = last
-                if words[first:last].sum() >= passage:
-                    rows.append(row), firsts.append(first), lasts.append(last)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc"].take(pa.array(rows, pa.int64())), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["doc", "first", "last"])
-
-
-def delete_repeats(documents: DataFrame, gram: int = GRAM_WORDS, passage: int = PASSAGE_WORDS) -> DataFrame:
+        joined = []
+        for runs in batch["runs"]:
+            first, last = (runs.values.field(k).to_numpy() for k in (0, 1))
+            order = np.argsort(first)
+            first, last = first[order], np.maximum.accumulate(last[order])
+            new = np.flatnonzero(np.r_[True, first[1:] > last[:-1]])
+            joined.append((first[new], last[np.r_[new[1:] - 1, len(last) - 1]]))
+        ends = np.cumsum([0, *(len(first) for first, _ in joined)]).astype(np.int32)
+        firsts, lasts = (np.concatenate([np.zeros(0, np.int32), *(j[k] for j in joined)]) for k in (0, 1))
+        runs = pa.StructArray.from_arrays([pa.array(firsts), pa.array(lasts)], ["first", "last"])
+        yield pa.RecordBatch.from_arrays([batch["doc"], pa.ListArray.from_arrays(pa.array(ends), runs)], ["doc", "runs"])
+
+
+def delete_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     """doc_id, n_lines, n_deleted and the remaining text of every row of documents(doc_id, text).
 
     Documents count as earlier by doc_id, null last, then by a hash of their text;
@@ -91,20 +78,13 @@ def delete_repeats(documents: DataFrame, gram: int = GRAM_WORDS, passage: int =
     """
     doc = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("mark"))
     texts = documents.select("doc_id", "text", doc.alias("doc"))
-    marked = materialize(texts.select("doc", "text").mapInArrow(
-        lambda batches: _fingerprint(batches, gram, passage),
-        "doc struct<id: bigint, mark: bigint>, lines array<bigint>, words array<int>, grams array<bigint>, places array<int>"))
-    places = marked.select("doc", F.explode(F.arrays_zip("grams", "places")).alias("g")).select(
-        F.col("g.grams").alias("gram"), F.struct("doc", F.col("g.places").alias("at")).alias("place"))
-    first = places.groupBy("gram").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = (places.join(first, "gram").where("place <> first")
-               .groupBy(F.col("place.doc").alias("doc"), F.col("first.doc").alias("origin"))
-               .agg(F.sort_array(F.collect_set(F.struct(F.col("place.at").alias("at"), F.col("first.at").alias("there")))).alias("matches")))
-    lines = marked.select("doc", "lines", "words").dropDuplicates(["doc"])
-    pairs = matches.join(lines, "doc").join(lines.select(F.col("doc").alias("origin"), F.col("lines").alias("other")), "origin")
-    runs = pairs.select("doc", "lines", "words", "other", "matches").mapInArrow(
-        lambda batches: _extend(batches, passage), "doc struct<id: bigint, mark: bigint>, first int, last int")
-    deleted = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    windows = materialize(texts.select("doc", "text").mapInArrow(
+        lambda batches: _fingerprint(batches, passage), f"window bigint, {DOC}, first int, last int"))
+    place = F.struct("doc", "first")
+    origins = windows.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeats = windows.join(origins, "window").where(place != F.col("origin"))
+    deleted = repeats.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs")).mapInArrow(
+        _join_runs, f"{DOC}, runs array<struct<first: int, last: int>>")
     # Joined by sorting at every size; the deleted runs grow with the corpus.
     found = texts.join(materialize(deleted).hint("merge"), "doc", "left").withColumn("all", F.split("text", "\n", -1))
     stays = lambda _, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i < r["last"]))

@@ -46,6 +46,18 @@ def test_invented_passages(spark):
     assert delete_repeats(twice).count() == 2 * len(rows)
 
 
+def test_passages_that_open_with_a_common_line(spark):
+    """Invented: documents share a line of 30 words, and some of them a passage of 54 words that starts with it."""
+    common, more = " ".join(f"c{i}" for i in range(30)), " ".join(f"m{i}" for i in range(24))
+    rows = [(i, f"{common}\nown {i}") for i in range(20)] + [(i, f"own {i}\n{common}\n{more}\nend {i}") for i in range(20, 70)]
+    # The longer passage here is held by one earlier document only, its first line by others.
+    long = " ".join(f"l{i}" for i in range(55))
+    rows += [(70, f"{long}\nx"), (71, f"{long}\nten more words"), (72, f"y\n{long}\nten more words\nz")]
+    got = {r["doc_id"]: r["text"] for r in delete_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == plain(rows)
+    assert got[69] == "own 69\nend 69" and got[72] == "y\nz"
+
+
 @pytest.mark.parametrize("name", ["odd"])
 def test_every_row_returns(spark, name):
     docs = spark.read.parquet(f"{data_dir(name)}/documents.parquet")
