@@ -8,7 +8,8 @@ Their squared scores are added up; random text stays low.
 
 Long words pass such tests now and then, short ones more easily. Candidates with
 letters only serve as the measure: for each class of length, the limit is set
-where they make up at most FALSE_SHARE of what passes. All of it is SQL.
+where they make up at most FALSE_SHARE of what passes. Each distinct run counts
+once, so that copies of a text don't move the limit. All of it is SQL.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     outside = F.filter("runs", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
     tested = F.transform(outside, lambda r: F.struct(
         r["start"].alias("start"), r["end"].alias("end"), F.floor(2 * F.log2(F.length(r["value"]).cast("double"))).cast("int").alias("size"),
-        r["value"].rlike("[0-9]").alias("mixed"), _deviation(r["value"]).alias("deviation")))
+        F.xxhash64(r["value"]).alias("mark"), r["value"].rlike("[0-9]").alias("mixed"), _deviation(r["value"]).alias("deviation")))
     scanned = materialize(runs.select("doc_id", "base", tested.alias("runs")))
     limits = F.create_map(*[x for size, most in _limits(scanned).items() for x in (F.lit(size), F.lit(most))], F.lit(-1), F.lit(-1.0))
     random = F.filter("runs", lambda r: r["mixed"] & (r["deviation"] < F.coalesce(F.try_element_at(limits, r["size"]), F.lit(-1.0))))
@@ -112,10 +113,10 @@ def _span(place: int, kind: str, s: Column) -> Column:
 
 
 def _limits(scanned: DataFrame) -> dict[int, float]:
-    """The limit of deviation for each class of length, from counts of all candidates in steps of 0.5."""
+    """The limit of deviation for each class of length, from counts of the distinct candidates in steps of 0.5."""
     steps = (scanned.select(F.explode("runs").alias("r")).where(F.col("r.deviation") < MOST_DEVIATION)
-             .groupBy("r.size", F.floor(F.col("r.deviation") * 2).alias("step"))
-             .agg(F.count_if("r.mixed").alias("mixed"), F.count_if(~F.col("r.mixed")).alias("plain"))
+             .select("r.size", F.floor(F.col("r.deviation") * 2).alias("step"), "r.mark", "r.mixed").distinct()
+             .groupBy("size", "step").agg(F.count_if("mixed").alias("mixed"), F.count_if(~F.col("mixed")).alias("plain"))
              .orderBy("size", "step").collect())
     limits: dict[int, float] = {}
     sums: dict[int, tuple[int, int]] = {}
