@@ -11,8 +11,9 @@ shingles reaches a threshold; linked documents form groups.
     one difference in some chunk share a key. By the pigeonhole principle that
     holds for every pair within 2 x CHUNKS - 1 differences; a pair at similarity
     0.8 shares no key with odds of one in a million.
-3.  Under each key every class is paired with the smallest one only, never with
-    all others. Pairs within RADIUS differences join classes into clusters.
+3.  Under each key every class is first paired with the smallest one. Pairs within
+    RADIUS differences join classes into clusters. Under keys that still hold
+    several clusters, all pairs of classes from different ones are compared too.
 4.  Within a cluster, similarities are computed exactly on the full sets. A
     cluster beyond BLOCK classes is cut into blocks that share some members; then
     classes outside the cluster's largest group meet every block.
@@ -139,10 +140,63 @@ def _clusters(classes: DataFrame) -> DataFrame:
     near = (pairs.join(signatures.withColumnRenamed("class", "a"), "a")
             .join(signatures.select(F.col("class").alias("b"), F.col("signature").alias("other")), "b")
             .mapInArrow(_near, "a bigint, b bigint"))
-    clusters = connected_components(near).select(F.col("node").alias("class"), F.col("root").alias("cluster"))
+    stars = connected_components(near)
+    links = materialize(_links_between(classes, stars))
+    if not links.isEmpty():
+        stars = connected_components(links.unionAll(stars.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    clusters = stars.select(F.col("node").alias("class"), F.col("root").alias("cluster"))
     return materialize(clusters.join(classes.select("class", "key"), "class"))
 
 
+def _links_between(classes: DataFrame, stars: DataFrame) -> DataFrame:
+    """Links (a, b) between the roots of clusters that have near classes under a common key.
+
+    Classes outside a key's largest cluster meet all classes of the key. Where these
+    are many, both are cut into parts, and each part of the one meets each of the other.
+    """
+    rooted = materialize(classes.select("class", "signature").join(stars.withColumnRenamed("node", "class"), "class", "left")
+                         .withColumn("root", F.coalesce("root", "class")))
+    keys = rooted.select("class", "root", "signature").mapInArrow(_rooted_keys, "class bigint, root bigint, keys array<bigint>")
+    keys = keys.select("class", "root", F.explode("keys").alias("index_key"))
+    # Two classes alone under a key have been compared.
+    mixed = (keys.groupBy("index_key", "root").agg(F.count("*").alias("n")).groupBy("index_key")
+             .agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main")).where("size > 2 AND size > main.n"))
+    blocks, parts = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size"), F.col("size") - F.col("main.n")))
+    members = keys.join(mixed.select("index_key", F.col("main.root").alias("main"), blocks.alias("blocks"), parts.alias("parts")), "index_key")
+    block, part = (F.pmod(F.xxhash64("class", F.lit(seed)), n).cast("int") for seed, n in ((3, "blocks"), (4, "parts")))
+    met = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("blocks") + block)
+    visited = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: part * F.col("blocks") + b)
+    spots = F.when(F.col("root") == F.col("main"), met).otherwise(F.array_union(met, visited))
+    bins = 64 * shuffle_partitions(classes.sparkSession)
+    return (members.select("class", "index_key", F.explode(spots).alias("block"))
+            .join(rooted, "class").withColumn("bin", F.pmod(F.xxhash64("index_key", "block"), F.lit(bins)))
+            .groupBy("bin").applyInArrow(_near_roots, "a bigint, b bigint").distinct())
+
+
+def _rooted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = next(_index_keys(iter([batch])))["keys"]
+        yield pa.RecordBatch.from_arrays([batch["class"], batch["root"], keys], ["class", "root", "keys"])
+
+
+def _near_roots(table: pa.Table) -> pa.Table:
+    """The pairs of roots that have near classes under the same key and block."""
+    table = table.sort_by([("index_key", "ascending"), ("block", "ascending")])
+    keys, blocks, roots = (table[c].to_numpy() for c in ("index_key", "block", "root"))
+    symbols = _symbols(table["signature"])
+    links, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(keys)), 1
+    while len(at):
+        at = at[at + step < len(keys)]
+        at = at[(keys[at] == keys[at + step]) & (blocks[at] == blocks[at + step])]
+        apart = at[roots[at] != roots[at + step]]
+        for some in np.split(apart, range(1 << 16, len(apart), 1 << 16)):
+            near = some[(symbols[some] != symbols[some + step]).sum(1) <= RADIUS]
+            links.append(np.stack([roots[near], roots[near + step]], 1))
+        step += 1
+    links = np.unique(np.concatenate(links), axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
 def _exact_links(rows: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that connect all similar classes of each cluster."""
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))

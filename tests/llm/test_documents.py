@@ -63,6 +63,24 @@ def test_clusters_cut_into_blocks(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: expected[i] for i, *_ in rows}
 
 
+def test_near_classes_behind_an_unlike_one(spark, monkeypatch):
+    """Invented signatures: all share their first chunk, 2k and 2k + 1 are near each other, and 1 is near none."""
+    rnd, rows = random.Random(5), []
+    width, size = near_duplicates.WIDTH, near_duplicates.CHUNKS * near_duplicates.WIDTH
+    start = [rnd.randrange(256) for _ in range(width)]
+    for k in range(1, 13):
+        signature = start + [rnd.randrange(256) for _ in range(size - width)]
+        # Two differences in every other chunk leave the first one as the only key in common.
+        near = [s ^ (i >= width and i % width < 2) for i, s in enumerate(signature)]
+        rows += [(2 * k, 2 * k, bytearray(signature)), (2 * k + 1, 2 * k + 1, bytearray(near))]
+    rows.append((1, 1, bytearray(start + [rnd.randrange(256) for _ in range(size - width)])))
+    classes = spark.createDataFrame(rows, "class bigint, key bigint, signature binary")
+    for block in (near_duplicates.BLOCK, 4):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        got = {r["class"]: r["cluster"] for r in near_duplicates._clusters(classes).collect()}
+        assert got == {i: i - i % 2 for i in range(2, 26)}
+
+
 def test_benchmark_matches(spark):
     item = " ".join(f"b{i}" for i in range(40))
     other = " ".join(f"c{i}" for i in range(300))
