@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.memory import give_back
-from starmart.llm.tables import read
+from starmart.llm.tables import materialize, read
 from starmart.operators.sequence import row_numbers
 
 LONGEST_RUN = 3
@@ -154,7 +154,8 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = PERCENT, le
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     long_enough = F.col("n_words") >= least_words
     keys = [F.when(long_enough, 0).otherwise(1), -F.col("score"), F.coalesce("doc_id", F.lit(2**63 - 1)), F.col("weight"), F.col("n_features")]
-    placed = row_numbers(scored, keys, "place")
+    # Numbering reads its input twice, so the scores are written first.
+    placed = row_numbers(materialize(scored), keys, "place")
     # Counted on the numbered rows, which are written; the longer documents come first.
     drawn = percent * placed.where(long_enough).count() // 100
     rank = F.when(long_enough & (F.col("place") <= drawn), F.col("place"))
