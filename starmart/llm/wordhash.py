@@ -8,7 +8,7 @@ have 64 bits; two different words or shingles share one with odds of 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,12 @@ def _sums(data: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.cumsum(values[data] * _POWERS[0][: len(data)])
 
 
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes data[first:end] for arrays of firsts and ends."""
+    sums = np.r_[np.uint64(0), _sums(data, _CASED)]
+    return lambda first, end: mix((sums[end] - sums[first]) * _POWERS[1][first])
+
+
 def unit_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the units that texts fall into, letter case kept.
 
