@@ -218,7 +218,7 @@ def delete_repeated_strings(documents: DataFrame) -> DataFrame:
     are one document and return equal rows. Of different texts with the same doc_id,
     the one in which a string starts sooner counts as earlier.
     """
-    mark = F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int")
+    mark = F.xxhash64("text").bitwiseAND((1 << 16) - 1).cast("int")
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
     texts = documents.select(F.col("doc_id").cast("bigint"), key.alias("id"), mark.alias("mark"), "text")
     found = _dictionary(texts)
