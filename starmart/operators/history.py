@@ -147,6 +147,30 @@ def in_force(rows: DataFrame, history: DataFrame, key: str, ts_col: str, keep_un
     return joined.drop("_hk", "_vf", "_vt")
 
 
+def in_force_by_scan(rows: DataFrame, history: DataFrame, key: str, ts_col: str, take: list[str]) -> DataFrame:
+    """As in_force with keep_unmatched, for keys with many versions and many rows.
+
+    in_force compares each row with every version of its key. Here versions and rows
+    stand in one ordering by key and time, and a single scan hands each row the
+    version before it, across block borders too. Rows without a key or time have no
+    version and stay out of the scan.
+    """
+    placed = F.col(key).isNotNull() & F.col(ts_col).isNotNull()
+    version = F.struct(F.col(key).alias("key"), "valid_to", *take)
+    versions_ = history.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), wall_clock_micros(F.col("valid_from")).alias("_at"), F.lit(0).alias("_kind"),
+        F.col("version").alias("_tie"), version.alias("_version"))
+    looked_up = rows.where(placed).select(
+        F.col(key).alias("_key"), wall_clock_micros(F.col(ts_col)).alias("_at"), F.lit(1).alias("_kind"),
+        F.xxhash64(*rows.columns).alias("_tie"), F.struct(*rows.columns).alias("_row"))
+    log = looked_up.unionByName(versions_, allowMissingColumns=True)
+    found = SQ.last_known(log, [F.col(c) for c in ("_key", "_at", "_kind", "_tie")], "_version", "_found")
+    in_time = F.col("_found.valid_to").isNull() | (F.col(f"_row.{ts_col}") < F.col("_found.valid_to"))
+    held = F.when((F.col("_found.key") == F.col("_key")) & in_time, F.col("_found"))
+    out = found.where("_kind = 1").select("_row.*", *[held[c].alias("_h_" + c) for c in take])
+    return out.unionByName(rows.where(~placed), allowMissingColumns=True)
+
+
 def with_versions(rows: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Fact rows with customer_version, product_version, supplier_id and supplier_version at order_date.
 

@@ -86,7 +86,23 @@ def fact_relations(fact: DataFrame, star) -> list[tuple]:
 
 
 def foreign_key_violations(relations: list[tuple]) -> DataFrame:
-    return _union([orphans(c, fk, p, pk, rel) for c, fk, p, pk, rel in relations])
+    """As orphans, for many relations at once.
+
+    Each child table is read once and emits all its references; one join with the
+    keys of all parents leaves those that are missing.
+    """
+    children: dict[int, tuple[DataFrame, list]] = {}
+    for child, fk, _, _, relation in relations:
+        children.setdefault(id(child), (child, []))[1].append(
+            F.struct(F.lit(relation).alias("relation"), F.col(fk).cast("bigint").alias("missing_value")))
+    references = _union([
+        child.select(F.col(child.columns[0]).cast("bigint").alias("child_key"), F.explode(F.array(*held)).alias("_r"))
+        .select("_r.relation", "child_key", "_r.missing_value") for child, held in children.values()])
+    keys = _union([parent.select(F.lit(relation).alias("relation"), F.col(pk).cast("bigint").alias("missing_value"))
+                   for _, _, parent, pk, relation in relations])
+    return (references.where("missing_value IS NOT NULL")
+            .join(keys, ["relation", "missing_value"], "left_anti").distinct()
+            .select("relation", "child_key", "missing_value"))
 
 
 def price_digits(price) -> F.Column:

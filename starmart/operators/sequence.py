@@ -108,3 +108,17 @@ def running_sum(df: DataFrame, keys: list[Column], value: str, name: str,
     return (r.join(F.broadcast(carry), BLOCK)
             .withColumn(name, total)
             .drop(BLOCK, "_local", "_carry"))
+
+
+def last_known(df: DataFrame, keys: list[Column], value: str, name: str,
+               num_blocks: int | None = None) -> DataFrame:
+    """Add name = the latest non-NULL value up to and including this row, in key order."""
+    r = assign_blocks(df, keys, num_blocks)
+    known = F.when(F.col(value).isNotNull(), _key_struct(keys))
+    lasts = r.groupBy(BLOCK).agg(F.max_by(value, known).alias("_last"))
+    carry = lasts.select(BLOCK, F.last("_last", ignorenulls=True).over(_earlier_blocks()).alias("_carry"))
+    w = _in_block(keys).rowsBetween(Window.unboundedPreceding, 0)
+    r = r.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    return (r.join(F.broadcast(carry), BLOCK)
+            .withColumn(name, F.coalesce("_local", "_carry"))
+            .drop(BLOCK, "_local", "_carry"))

@@ -392,6 +392,15 @@ def scd2_lookup_customer_country(spark: SparkSession, source_dir: str) -> DataFr
                       F.col("_h_version").alias("version"), F.col("_h_country").alias("country"))
 
 
+def versions_by_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As scd2_lookup_customer_country, by one ordered scan: for accounts with very many versions."""
+    fact = _star(spark, source_dir).fact_lines.select(
+        "order_detail_id", "order_id", "order_date", "customer_id")
+    out = H.in_force_by_scan(fact, _customer_history(spark, source_dir), "customer_id", "order_date",
+                             ["version", "country"])
+    return out.withColumnsRenamed({"_h_version": "version", "_h_country": "country"})
+
+
 def revenue_by_country_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order totals per the country each customer had when ordering."""
     per_order = R.order_grain(_star(spark, source_dir).fact_lines, "customer_id", "order_date")

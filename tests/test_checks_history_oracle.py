@@ -27,6 +27,7 @@ CASES = [
     (jobs.scd2_customer_history, Q.SCD2_CUSTOMER_HISTORY_SQL, False),
     (jobs.scd2_product_history, Q.SCD2_PRODUCT_HISTORY_SQL, False),
     (jobs.scd2_lookup_customer_country, Q.SCD2_LOOKUP_CUSTOMER_COUNTRY_SQL, False),
+    (jobs.versions_by_scan, Q.SCD2_LOOKUP_CUSTOMER_COUNTRY_SQL, False),
     (jobs.revenue_by_country_at_order_time, Q.REVENUE_BY_COUNTRY_AT_ORDER_TIME_SQL, True),
     (jobs.revenue_at_historical_prices, Q.REVENUE_AT_HISTORICAL_PRICES_SQL, False),
     (jobs.product_price_changes, Q.PRODUCT_PRICE_CHANGES_SQL, False),

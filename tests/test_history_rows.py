@@ -54,3 +54,19 @@ def test_late_change_is_ordered_by_time_not_arrival(spark):
                                     "change_id long, k long, changed_at timestamp_ntz, v string")
     out = {r.k: r.v for r in H.upsert_latest(dim, changes, "k", ["v"]).collect()}
     assert out == {7: "late-but-newest"}
+
+
+def test_scan_agrees_with_the_lookup_for_a_key_with_many_versions(spark):
+    """Key 1 has 3,000 versions, key 2 ends, key 3 has a version of no duration; rows sit on and between the changes."""
+    day = lambda n: T0 + dt.timedelta(hours=n)
+    hist = [(1, i + 1, day(i), day(i + 1) if i < 2999 else None, f"v{i}") for i in range(3000)]
+    hist += [(2, 1, day(5), day(9), "a"), (3, 1, day(1), day(2), "b"), (3, 2, day(2), day(2), "c"), (3, 3, day(2), None, None)]
+    hist = spark.createDataFrame(hist, "k long, version long, valid_from timestamp_ntz, valid_to timestamp_ntz, v string")
+    rows = [(k, day(n / 2)) for k in (0, 1, 2, 3, 4) for n in range(-2, 40)] + [(1, day(n)) for n in range(0, 3100, 7)]
+    rows += [(None, day(3)), (1, None), (None, None), (1, day(3)), (1, day(3))]
+    facts = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, k long, ts timestamp_ntz")
+    want = H.in_force(facts, hist, "k", "ts", True, ["version", "v"])
+    got = H.in_force_by_scan(facts, hist, "k", "ts", ["version", "v"])
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert "_kind" not in want.columns and got.where("_h_version > 2000").count() > 100

@@ -52,3 +52,10 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_text(jobs.revenue_by_category(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(product_id)]" in plan
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:bigint>" in plan
+
+
+def test_reference_check_reads_the_lines_once_for_staging_and_once_for_the_fact(spark):
+    plan = plan_text(jobs.check_foreign_keys(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines()
+             if line.startswith("Location:") and "order_details_staging" in line]
+    assert len(scans) == 2
