@@ -313,9 +313,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Five-word shingles at 80 %. Of rows that repeat a doc_id one stays. Rows with a
     null doc_id can't be told apart by it and stay.
     """
-    groups = materialize(near_duplicate_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.max("kept").alias("kept"), F.count("*").alias("rows")))
-    repeated = groups.where("kept AND rows > 1").select("doc_id")
-    once = docs.join(groups.where("NOT kept OR rows > 1").select("doc_id"), "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(*docs.columns)
+    kept = materialize(near_duplicate_groups(docs).where("kept").select("doc_id").distinct())
+    # The kept ids grow with the corpus, so they are never broadcast; the texts are shuffled for
+    # them once, and the window works on the order that this join leaves.
+    staying = docs.join(kept.hint("merge"), "doc_id").withColumn(
+        "_copy_of_doc_id", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return staying.where("_copy_of_doc_id = 1").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
