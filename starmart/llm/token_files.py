@@ -43,14 +43,14 @@ class WordEncoder:
 
     A byte-level BPE tokenizer splits a text into words before it merges bytes,
     and a single white-space byte between two others always starts a new one, so
-    the ids of a text are those of its words in order.
+    the ids of a text are those of its words in order. Special tokens hold no white
+    space, so each lies within one word and gets its own id there.
     """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.forget()
 
     def forget(self) -> None:

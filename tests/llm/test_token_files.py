@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from starmart.llm.token_files import WordEncoder, tokenize_documents
 
 ODD = ["", " ", "a", "one two  three\n\nfour\tfive", "it's 'x' don't. We'll, go...", "é à  ü ß — x y", "!\x00! \x1f a",
-       "12 345,67 <|endoftext|> a.b,c ,d", "word " * 9000, "日本語 テキスト。 \n 終"]
+       "12 345,67 <|endoftext|> a.b,c ,d", "word " * 9000, "<|endoftext|>", "<|endoftext|> a<|endoftext|>b, <|endoftext|>. x  <|endoftext|>\n<|endoftext|>", "日本語 テキスト。 \n 終"]
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +25,7 @@ def tokenizer() -> str:
 
 
 def plain(tokenizer: str, text: str) -> list[int]:
-    t = Tokenizer.from_str(tokenizer)
-    t.encode_special_tokens = True
-    return t.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
 
 
 def encoded(encoder: WordEncoder, texts: list[str]) -> list[list[int]]:
@@ -43,7 +41,6 @@ def test_word_encoder_on_odd_texts(tokenizer):
 
 def test_word_encoder_on_any_text(tokenizer):
     encoder, whole = WordEncoder(tokenizer), Tokenizer.from_str(tokenizer)
-    whole.encode_special_tokens = True
     pieces = st.text(st.one_of(st.sampled_from(" \n\t\r.,'aZs9é!× \u0085 "), st.characters(exclude_categories=["Cs"])), max_size=30)
 
     @settings(max_examples=400, deadline=None)
