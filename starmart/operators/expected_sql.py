@@ -417,3 +417,59 @@ FROM b JOIN categories_staging c ON c.category_id = b.category_id CROSS JOIN m
 JOIN h ON {_in_force("h", "b.product_id", "m.at")}
 WHERE h.price IS NOT NULL AND b.base_price IS NOT NULL GROUP BY 1, 2, 3
 """)
+
+TIME_TO_NEXT_ORDER_SQL = """
+WITH o AS (SELECT DISTINCT o.order_id, o.customer_id, o.order_date, c.country
+           FROM orders_staging o JOIN (SELECT DISTINCT customer_id, country FROM customers_staging) c ON o.customer_id = c.customer_id
+           WHERE o.order_date IS NOT NULL),
+w AS (SELECT country, order_date, lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS next FROM o),
+d AS (SELECT country, next IS NOT NULL AS ended,
+             (epoch_us(coalesce(next, (SELECT max(order_date) FROM o))) - epoch_us(order_date)) // 86400000000 AS days FROM w),
+e AS (SELECT country, days, count(*) AS reordered FROM d WHERE ended GROUP BY 1, 2),
+r AS (SELECT e.country, e.days, count(*) AS at_risk, any_value(e.reordered) AS reordered
+      FROM e JOIN d ON d.country IS NOT DISTINCT FROM e.country AND d.days >= e.days GROUP BY 1, 2)
+SELECT *, product(1 - reordered / at_risk) OVER (PARTITION BY country ORDER BY days) AS still_waiting FROM r
+"""
+
+PURCHASE_SEQUENCES_SQL = _with("""
+, b AS (SELECT DISTINCT customer_id AS c, product_id AS p, order_date AS t FROM fact WHERE customer_id IS NOT NULL),
+n AS (SELECT count(DISTINCT c) AS n FROM b),
+f AS (SELECT b.* FROM b WHERE p IN (SELECT p FROM b GROUP BY p HAVING count(DISTINCT c) >= 0.02 * (SELECT n FROM n))),
+s AS (SELECT [p] AS items, c FROM f
+      UNION ALL SELECT [x.p, y.p], x.c FROM f x JOIN f y ON x.c = y.c AND y.t > x.t
+      UNION ALL SELECT [x.p, y.p, z.p], x.c FROM f x JOIN f y ON x.c = y.c AND y.t > x.t JOIN f z ON z.c = y.c AND z.t > y.t)
+SELECT items, CAST(len(items) AS BIGINT) AS length, count(DISTINCT c) AS customers, count(DISTINCT c) / (SELECT n FROM n) AS support
+FROM s GROUP BY items HAVING count(DISTINCT c) >= 0.02 * (SELECT n FROM n)
+""")
+
+CATEGORY_SEASONALITY_SQL = _with("""
+, r AS (SELECT p.category_name, date_trunc('month', f.order_date) AS moment, f.order_price
+        FROM fact f JOIN dim_products p ON f.product_id = p.product_id),
+m AS (SELECT unnest(generate_series((SELECT min(moment) FROM r), (SELECT max(moment) FROM r), INTERVAL 1 MONTH)) AS moment),
+s AS (SELECT c.category_name, m.moment, CAST(coalesce((SELECT sum(order_price) FROM r WHERE r.category_name = c.category_name AND r.moment = m.moment), 0) AS DOUBLE) AS v
+      FROM (SELECT DISTINCT category_name FROM r) c CROSS JOIN m),
+t AS (SELECT a.category_name, a.moment, any_value(a.v) AS v, count(*) AS n,
+             sum(CASE WHEN abs(datediff('month', a.moment, b.moment)) = 6 THEN b.v / 2 ELSE b.v END) / 12 AS trend
+      FROM s a JOIN s b ON a.category_name = b.category_name AND abs(datediff('month', a.moment, b.moment)) <= 6 GROUP BY 1, 2)
+SELECT category_name, month(moment) AS month, avg(v / trend) AS seasonal_index, count(*) AS years
+FROM t WHERE n = 13 AND trend > 0 GROUP BY 1, 2
+""")
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH p AS (SELECT DISTINCT p.product_id, c.category_name FROM products_staging p JOIN categories_staging c ON p.category_id = c.category_id),
+y AS (SELECT p.category_name, l.product_id, year(o.order_date) AS year, sum(l.quantity) AS units, sum(l.quantity * h.charged_price) AS revenue
+      FROM (SELECT DISTINCT * FROM order_details_staging) l
+      JOIN (SELECT DISTINCT * FROM orders_staging) o ON l.order_id = o.order_id AND o.order_date IS NOT NULL
+      JOIN p ON l.product_id = p.product_id
+      JOIN (SELECT DISTINCT * FROM order_line_charges) h ON h.order_detail_id = l.order_detail_id
+      WHERE l.quantity IS NOT NULL AND h.charged_price IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT category_name, year, sum(revenue) AS revenue FROM y GROUP BY 1, 2),
+b AS (SELECT a.category_name, a.year, sum((a.units - b.units) * CAST(b.revenue AS DOUBLE) / b.units) AS volume,
+             sum(a.units * (CAST(a.revenue AS DOUBLE) / a.units - CAST(b.revenue AS DOUBLE) / b.units)) AS price, sum(a.revenue - b.revenue) AS change
+      FROM y a JOIN y b ON a.product_id = b.product_id AND a.year = b.year + 1 WHERE a.units > 0 AND b.units > 0 GROUP BY 1, 2)
+SELECT c.category_name, c.year, CAST(c.revenue AS DECIMAL(22,2)) AS revenue, CAST(d.revenue AS DECIMAL(22,2)) AS previous_revenue,
+       coalesce(b.volume, 0) AS volume_effect, coalesce(b.price, 0) AS price_effect,
+       CAST(c.revenue - d.revenue - coalesce(b.change, 0) AS DOUBLE) AS range_effect
+FROM c JOIN c d ON c.category_name = d.category_name AND c.year = d.year + 1
+LEFT JOIN b ON b.category_name = c.category_name AND b.year = c.year
+"""

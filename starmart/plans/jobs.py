@@ -23,6 +23,8 @@ from starmart.operators import feed_checks as FC
 from starmart.operators import history as H
 from starmart.operators import pricing as P
 from starmart.operators import quality as Q
+from starmart.operators import returning as RE
+from starmart.operators import trends as TR
 from starmart.plans import reports as R
 from starmart.plans.star import Star
 from starmart.sources.staging import read_feed, read_staging
@@ -547,3 +549,36 @@ def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly price index per category, weighted by the units sold in 2019."""
     star = _star(spark, source_dir)
     return P.category_price_index(star.fact_lines, _product_history(spark, source_dir), star.staging.categories)
+
+
+def category_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonal index of revenue per category and month of the year, for stock planning."""
+    star = _star(spark, source_dir)
+    return TR.category_seasonality(star.fact_lines, star.products)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What volume, price and range add to each category's revenue change; repeated rows count once."""
+    s = read_staging(spark, source_dir)
+    fact = FX.order_line_fact(s.order_details.distinct(), s.orders.distinct(), s.products.distinct())
+    products = D.dim_products(s.products.distinct(), s.categories)
+    return TR.revenue_change_drivers(fact, products, read_feed(spark, source_dir, S.ORDER_LINE_CHARGES))
+
+
+# Returning customers -------------------------------------------------------------
+
+def customer_reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a sketch of each day's customers, then estimate reach and return per month, quarter and year."""
+    daily = _written(spark, "daily_customers", RE.daily_customers(read_staging(spark, source_dir).orders))
+    return RE.reach_by_period(daily)
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers of each country take to order again."""
+    s = read_staging(spark, source_dir)
+    return RE.time_to_next_order(s.orders, s.customers)
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that at least 2% of customers buy one after another."""
+    return RE.purchase_sequences(_star(spark, source_dir).fact_lines)

@@ -28,6 +28,10 @@ CASES = [
     (jobs.scd2_product_history, Q.SCD2_PRODUCT_HISTORY_SQL, False),
     (jobs.scd2_lookup_customer_country, Q.SCD2_LOOKUP_CUSTOMER_COUNTRY_SQL, False),
     (jobs.versions_by_scan, Q.SCD2_LOOKUP_CUSTOMER_COUNTRY_SQL, False),
+    (jobs.time_to_next_order, Q.TIME_TO_NEXT_ORDER_SQL, False),
+    (jobs.purchase_sequences, Q.PURCHASE_SEQUENCES_SQL, False),
+    (jobs.category_seasonality, Q.CATEGORY_SEASONALITY_SQL, False),
+    (jobs.revenue_change_drivers, Q.REVENUE_CHANGE_DRIVERS_SQL, False),
     (jobs.revenue_by_country_at_order_time, Q.REVENUE_BY_COUNTRY_AT_ORDER_TIME_SQL, True),
     (jobs.revenue_at_historical_prices, Q.REVENUE_AT_HISTORICAL_PRICES_SQL, False),
     (jobs.product_price_changes, Q.PRODUCT_PRICE_CHANGES_SQL, False),
