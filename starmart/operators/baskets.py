@@ -42,7 +42,7 @@ def _pairs(b: DataFrame) -> DataFrame:
 
 def pair_counts(fact: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered product pairs bought together in at least min_orders baskets."""
-    b = baskets(fact)
+    b = materialize(baskets(fact))
     frequent = _item_counts(b).where(F.col("orders") >= min_orders).select("product_id")
     kept = b.join(frequent, "product_id", "left_semi")
     counts = _pairs(kept).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
@@ -56,7 +56,7 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.002) -> DataFrame:
     The threshold compares whole numbers (orders * 10^6 >= support * 10^6 * n)
     so a set exactly at the threshold qualifies without rounding error.
     """
-    b = baskets(fact)
+    b = materialize(baskets(fact))
     n = b.select("order_id").distinct().count()
     scale = 1_000_000
     need = F.col("orders") * scale >= F.lit(round(min_support * scale)) * F.lit(n)

@@ -16,6 +16,7 @@ from starmart.functions.money import line_amount
 from starmart.operators import analytics as AN
 from starmart.operators import approx as AX
 from starmart.operators import baskets as B
+from starmart.operators import communities as CO
 from starmart.operators import customer_analysis as CA
 from starmart.operators import dimensions as D
 from starmart.operators import facts as FX
@@ -438,6 +439,11 @@ def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.pair_counts(_star(spark, source_dir).fact_lines)
 
 
+def product_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of products that are bought together more than chance would have it."""
+    return CO.label_communities(CO.product_links(_star(spark, source_dir).fact_lines))
+
+
 def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets of one to three products in at least 0.2% of orders."""
     return B.frequent_itemsets(_star(spark, source_dir).fact_lines)

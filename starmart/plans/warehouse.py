@@ -61,6 +61,19 @@ def build_star(staging: Staging, warehouse: Warehouse, parallel: int = 4) -> Dat
     return warehouse.save("fact_order_details", fact)
 
 
+def bucket_by_order(staging: Staging, warehouse: Warehouse, buckets: int) -> Staging:
+    """Staging with orders and their lines stored in as many buckets by order_id.
+
+    What is built per order from them, the fact above all, then shuffles neither. Worth
+    it where several jobs read the same staging. Choose buckets so that one of the lines
+    fits an executor's memory.
+    """
+    tables = staging.by_name()
+    for spec in (S.ORDERS, S.ORDER_DETAILS):
+        tables[spec.name] = warehouse.save_bucketed(spec.name, tables[spec.name], "order_id", buckets)
+    return Staging.from_tables(tables)
+
+
 def refresh(spark: SparkSession, landing_root: str, warehouse: Warehouse,
             multi_line: bool = False) -> DataFrame:
     """Run the whole job and return the stored fact table."""

@@ -51,6 +51,23 @@ class Warehouse:
         self._written[table] = folder
         return self.table(table)
 
+    def save_bucketed(self, table: str, df: DataFrame, column: str, buckets: int) -> DataFrame:
+        """As save, with the rows dealt into buckets by a column and sorted by it.
+
+        Joins, groups and windows on that column then read the table without a shuffle,
+        and two tables with as many buckets are joined on it bucket by bucket.
+        """
+        root = self.spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
+        folder, written = f"{root}/{table}-{uuid.uuid4().hex}", f"{table}_{uuid.uuid4().hex}"
+        (df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+         .option("path", folder).format("parquet").saveAsTable(self.name(written)))
+        # Renaming a table that lies outside the catalog's own folder leaves its files in place.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(written)} RENAME TO {self.name(table)}")
+        self._forget(table)
+        self._written[table] = folder
+        return self.table(table)
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 

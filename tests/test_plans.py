@@ -59,3 +59,21 @@ def test_reference_check_reads_the_lines_once_for_staging_and_once_for_the_fact(
     scans = [line for line in plan.splitlines()
              if line.startswith("Location:") and "order_details_staging" in line]
     assert len(scans) == 2
+
+
+def test_fact_from_bucketed_tables_shuffles_no_lines(spark, scratch):
+    from starmart.operators.facts import order_line_fact
+    from starmart.plans.warehouse import bucket_by_order
+    from starmart.sources.staging import read_staging
+    from starmart.sources.warehouse import Warehouse
+    from tests.compare import spark_rows
+
+    plain = read_staging(spark, data_dir("odd"))
+    warehouse = Warehouse(spark, "bucketed", f"{scratch}/bucketed").ensure()
+    for _ in range(2):  # the second time replaces the tables
+        stored = bucket_by_order(plain, warehouse, 4)
+    fact = order_line_fact(stored.order_details, stored.orders, stored.products)
+    assert "Exchange hashpartitioning(order_id" not in (text := fact._jdf.queryExecution().executedPlan().toString())
+    assert "Bucketed: true" in text and "BroadcastHashJoin" in text
+    whole = order_line_fact(plain.order_details, plain.orders, plain.products)
+    assert sorted(spark_rows(fact), key=str) == sorted(spark_rows(whole), key=str)
