@@ -473,3 +473,25 @@ SELECT c.category_name, c.year, CAST(c.revenue AS DECIMAL(22,2)) AS revenue, CAS
 FROM c JOIN c d ON c.category_name = d.category_name AND c.year = d.year + 1
 LEFT JOIN b ON b.category_name = c.category_name AND b.year = c.year
 """
+
+# Text columns of the staging tables by their key.
+_TEXTS = {
+    "categories": ("category_id", ["category_name", "description"]),
+    "customers": ("customer_id", _CUSTOMER_ATTRS),
+    "employees": ("employee_id", ["last_name", "first_name", "photo", "notes"]),
+    "shippers": ("shipper_id", ["shipper_name", "phone"]),
+    "suppliers": ("supplier_id", _SUPPLIER_ATTRS),
+    "products": ("product_id", ["product_name", "unit"]),
+}
+_SPACES = r"[\x{9}-\x{d} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+CLEANED_WAREHOUSE_REFRESH_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{table}_staging' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS raw_value "
+    f"FROM (SELECT DISTINCT * FROM {table}_staging)" for table, (key, columns) in _TEXTS.items() for column in columns) + f"""),
+c AS (SELECT *, nullif(trim(regexp_replace(nfc_normalize(raw_value), '{_SPACES}', ' ', 'g'), ' '), '') AS clean FROM v),
+n AS (SELECT clean, count(*) AS n FROM c WHERE column_name = 'country' AND clean IS NOT NULL GROUP BY clean),
+s AS (SELECT lower(clean) AS form, first(clean ORDER BY n DESC, clean) AS best FROM n GROUP BY 1),
+r AS (SELECT table_name, row_id, column_name, raw_value, CASE WHEN column_name = 'country' THEN s.best ELSE clean END AS clean_value
+      FROM c LEFT JOIN s ON s.form = lower(c.clean) AND column_name = 'country')
+SELECT * FROM r WHERE raw_value IS DISTINCT FROM clean_value
+"""

@@ -8,6 +8,8 @@ return the table as written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,11 @@ from starmart.operators import quality as Q
 from starmart.operators import returning as RE
 from starmart.operators import trends as TR
 from starmart.plans import reports as R
+from starmart.plans.cleaning import cleaned_refresh
 from starmart.plans.star import Star
 from starmart.sources.staging import read_feed, read_staging
 from starmart.sources.tables import new_output_root, write_table
+from starmart.sources.warehouse import Warehouse
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -571,6 +575,12 @@ def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return TR.revenue_change_drivers(fact, products, read_feed(spark, source_dir, S.ORDER_LINE_CHARGES))
 
 
+def cleaned_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the staged sources, build the star from them, and return the log of changed values."""
+    warehouse = Warehouse(spark, f"cleaned_{uuid.uuid4().hex[:12]}", new_output_root(spark, "cleaned"))
+    return cleaned_refresh(read_staging(spark, source_dir), warehouse)
+
+
 # Returning customers -------------------------------------------------------------
 
 def customer_reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:

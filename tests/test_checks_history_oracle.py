@@ -32,6 +32,7 @@ CASES = [
     (jobs.purchase_sequences, Q.PURCHASE_SEQUENCES_SQL, False),
     (jobs.category_seasonality, Q.CATEGORY_SEASONALITY_SQL, False),
     (jobs.revenue_change_drivers, Q.REVENUE_CHANGE_DRIVERS_SQL, False),
+    (jobs.cleaned_warehouse_refresh, Q.CLEANED_WAREHOUSE_REFRESH_SQL, False),
     (jobs.revenue_by_country_at_order_time, Q.REVENUE_BY_COUNTRY_AT_ORDER_TIME_SQL, True),
     (jobs.revenue_at_historical_prices, Q.REVENUE_AT_HISTORICAL_PRICES_SQL, False),
     (jobs.product_price_changes, Q.PRODUCT_PRICE_CHANGES_SQL, False),
