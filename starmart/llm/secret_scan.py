@@ -9,7 +9,9 @@ Their squared scores are added up; random text stays low.
 Long words pass such tests now and then, short ones more easily. Candidates with
 letters only serve as the measure: for each class of length, the limit is set
 where they make up at most FALSE_SHARE of what passes. Each distinct run counts
-once, so that copies of a text don't move the limit. All of it is SQL.
+once, so that copies of a text don't move the limit. Letters whose case changes as
+often as in random ones (CASE_CHANGES) are no words, even joined ones: they are
+no part of the measure, and have the limit of random runs. All of it is SQL.
 """
 
 from __future__ import annotations
@@ -39,12 +41,18 @@ ALPHABETS = [
 FALSE_SHARE = 0.05
 #: What 99.9 % of random runs stay below (chi-squared with three degrees of freedom).
 MOST_DEVIATION = 16.27
+#: Half of the neighbours in random letters differ in case, in joined words far fewer.
+CASE_CHANGES = 0.36
+#: Matches whose positions are added up in one go; see _found.
+BLOCK = 64
 
 
 def _found(text: Column, pattern: str, least: int) -> Column:
     """array(struct(start, end, value)) of the matches whose first group has `least` characters.
 
     The pieces between the matches and the matches themselves give the positions.
+    They are added up within blocks, then over the blocks: each step copies what was
+    found before, which would take too long over all matches of a long text.
     """
     every = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, every, 0).alias("match"),
@@ -58,7 +66,26 @@ def _found(text: Column, pattern: str, least: int) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(state["found"], new))
                         .otherwise(state["found"]).alias("found"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
+    def join(state: Column, block: Column) -> Column:
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value")))
+
+    def spans_of(parts: Column) -> Column:
+        cuts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        return F.transform(cuts, lambda cut: F.aggregate(
+            F.slice(parts, cut, BLOCK), F.struct(F.lit(0).alias("at"), none.alias("found")), step))
+
+    def placed(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<int>)").alias("starts")), join,
+                             lambda state: state["starts"])
+        return F.flatten(F.zip_with(blocks, starts, moved))
+
+    # Through arrays of one element, so that each step is computed once.
+    blocks = F.transform(F.array(parts), spans_of)
+    spans = F.element_at(F.transform(blocks, placed), 1)
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -101,13 +128,19 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     outside = F.filter("runs", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
     tested = F.transform(outside, lambda r: F.struct(
         r["start"].alias("start"), r["end"].alias("end"), F.floor(2 * F.log2(F.length(r["value"]).cast("double"))).cast("int").alias("size"),
-        F.xxhash64(r["value"]).alias("mark"), r["value"].rlike("[0-9]").alias("mixed"), _deviation(r["value"]).alias("deviation")))
+        F.xxhash64(r["value"]).alias("mark"), _unlike_words(r["value"]).alias("mixed"), _deviation(r["value"]).alias("deviation")))
     scanned = materialize(runs.select("doc_id", "base", tested.alias("runs")))
     limits = F.create_map(*[x for size, most in _limits(scanned).items() for x in (F.lit(size), F.lit(most))], F.lit(-1), F.lit(-1.0))
     random = F.filter("runs", lambda r: r["mixed"] & (r["deviation"] < F.coalesce(F.try_element_at(limits, r["size"]), F.lit(-1.0))))
     return scanned.select("doc_id", "base", F.transform(random, partial(_span, len(PATTERNS), RANDOM)).alias("random"))
 
 
+def _unlike_words(value: Column) -> Column:
+    """Whether a run holds a digit, or letters that change their case as random ones do."""
+    left = F.length(F.regexp_replace(value, "[a-z](?=[A-Z])|[A-Z](?=[a-z])", ""))
+    return value.rlike("[0-9]") | (F.length(value) - left >= CASE_CHANGES * (F.length(value) - 1))
+
+
 def _span(place: int, kind: str, s: Column) -> Column:
     return F.struct(s["start"].alias("start"), F.lit(place).alias("kind_place"), s["end"].alias("end"), F.lit(kind).alias("kind"))
 

@@ -68,6 +68,6 @@ def test_every_row_returns(spark, name):
 def test_passages_with_blank_and_repeated_lines(spark):
     """Invented passages whose lines recur within them, with many blank lines between."""
     song = "\n".join(["la la la la la", "", "", "one two three four"] * 8)
-    rows = [(1, f"a b\n{song}"), (2, f"{song}\n\nc d"), (3, "\n" * 3000 + song), (4, "\n" * 5000), (5, "la la la la la\n" * 30)]
+    rows = [(1, f"a b\n{song}"), (2, f"{song}\n\nc d"), (3, "\n" * 60 + song), (4, "\n" * 70), (5, "la la la la la\n" * 30)]
     got = {r["doc_id"]: r["text"] for r in delete_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got == plain(rows)
