@@ -25,9 +25,10 @@ from starmart.llm.tables import read
 
 SLOTS = 1 << 14
 LANDMARKS = 256
-#: Training texts for each language; their presence vectors are gathered on the driver.
+#: Training texts for each language, and for all languages together. The driver gathers
+#: their presence vectors, of SLOTS bits each. With many languages each has fewer texts.
 TEXTS_PER_LANGUAGE = 300
-LANGUAGES = 200
+TEXTS = 30_000
 UNDETERMINED = "und"
 
 
@@ -54,6 +55,10 @@ def _normed(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
 
 
+def _unpacked(rows: list[bytes]) -> np.ndarray:
+    return _normed(np.unpackbits(np.frombuffer(b"".join(rows), np.uint8)).reshape(len(rows), SLOTS).astype(np.float32))
+
+
 def _packed(texts: pd.Series) -> pd.Series:
     return pd.Series([np.packbits(_presence([t])[0] > 0).tobytes() for t in texts])
 
@@ -62,17 +67,19 @@ def train(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, ridge: f
     """Fit on up to `per_language` texts of each language in documents(text, lang).
 
     The texts are those with the smallest hashes, each taken once however often it
-    occurs. Rows with a null text or lang teach nothing. At most LANGUAGES languages
-    are learned, those with the most different texts.
+    occurs; beyond TEXTS in all, each language has an equal share of these, and one
+    text at least. Rows with a null text or lang teach nothing.
     """
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    known = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
+    known = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy("lang").collect()
+    per_language = max(1, min(per_language, TEXTS // max(len(known), 1)))
     packed = F.pandas_udf(_packed, "binary")
     # Keep a few more than needed by their hash, then the first of them.
-    share = F.element_at(F.create_map(*[x for r in known for x in (F.lit(r["lang"]), F.lit(min(1.0, 2 * (per_language + 20) / r["n"])))]), F.col("lang")) \
-        if known else F.lit(0.0)
+    shares = documents.sparkSession.createDataFrame(
+        [(r["lang"], min(1.0, 2 * (per_language + 20) / r["n"])) for r in known], "lang string, share double")
     mark = F.xxhash64("text")
-    few = (labelled.where(F.pmod(mark, F.lit(1 << 30)) < share * (1 << 30)).withColumn("mark", mark)
+    # The shares are one small row for each language, so they can go to every task.
+    few = (labelled.join(F.broadcast(shares), "lang").where(F.pmod(mark, F.lit(1 << 30)) < F.col("share") * (1 << 30)).withColumn("mark", mark)
            .groupBy("lang", "mark").agg(F.any_value("text").alias("text")))
     rows = few.select("lang", "mark", packed("text").alias("presence")).orderBy("mark").collect()
     taken: dict[str, list[bytes]] = {r["lang"]: [] for r in known}
@@ -82,15 +89,17 @@ def train(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, ridge: f
     languages = sorted(k for k, v in taken.items() if v)
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    texts = [(i, p) for i, k in enumerate(languages) for p in taken[k]]
-    x = _normed(np.stack([np.unpackbits(np.frombuffer(p, np.uint8)) for _, p in texts]).astype(np.float32))
-    y = np.eye(len(languages))[[i for i, _ in texts]]
-    marks = x[np.random.default_rng(0).permutation(len(x))[:LANDMARKS]]
+    texts = [p for k in languages for p in taken[k]]
+    label = np.repeat(np.arange(len(languages)), [len(taken[k]) for k in languages])
+    marks = _unpacked([texts[i] for i in np.random.default_rng(0).permutation(len(texts))[:LANDMARKS]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values[-1]
     to_features = vectors[:, good] / np.sqrt(values[good])
-    features = (x @ marks.T) @ to_features
-    solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ y)
+    alike = [_unpacked(texts[at : at + 512]) @ marks.T for at in range(0, len(texts), 512)]
+    features = np.concatenate(alike) @ to_features
+    sums = np.zeros((len(languages), features.shape[1]))
+    np.add.at(sums, label, features)
+    solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), sums.T)
     return LanguageModel(languages, (marks.T @ (to_features @ solved)).astype(np.float32))
 
 
@@ -131,7 +140,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """docs whose language can be told; those without letters or text go."""
+    """docs whose language can be told; those without letters or text go.
+
+    Where docs name no language to learn from, all with a letter stay.
+    """
     model = train(docs.where(~_held_out()))
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     found = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), language_of(model).alias("found"))
     return found.where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")

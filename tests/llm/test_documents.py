@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import near_duplicates
 from starmart.llm.benchmark_overlap import benchmark_matches
-from starmart.llm.language_id import language_of, train
+from starmart.llm.language_id import keep_identified, language_of, train
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.source_mix import mix_sources, word_count
 
@@ -106,3 +106,15 @@ def test_languages(spark):
     model = train(spark.createDataFrame([*rows, *[rows[0]] * 500, (None, "en"), ("x", None)], "text string, lang string"))
     asked = spark.createDataFrame([("the house",), ("die wälder",), ("12 34",), (None,)], "text string")
     assert [r[0] for r in asked.select(language_of(model)["lang_pred"]).collect()] == ["en", "de", "und", "und"]
+
+
+def test_many_languages(spark):
+    """Invented languages, each with words of its own; none is left out."""
+    rows = [(" ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}{c}" for c in "aeiou"), f"l{k}") for k in range(250)]
+    model = train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 250
+
+
+def test_documents_stay_without_a_language_to_learn(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r["doc_id"] for r in keep_identified(spark, docs, "").collect()] == [1]
