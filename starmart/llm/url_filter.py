@@ -49,24 +49,40 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: the domains above a host, its first label, and the path's parts without digits."""
-    labels = F.split(host, r"\.")
-    parts = F.filter(F.split(path, "/"), lambda p: (p != "") & ~p.rlike("[0-9]"))
+    """Distinct tokens: each label of the host, its last one and last two as domains, and each part of the path."""
+    labels = F.filter(F.split(host, r"\."), lambda label: label != "")
+    domain = lambda n: F.when(F.size(labels) >= n, F.concat(F.lit("domain "), F.array_join(F.slice(labels, -n, n), ".")))
+    parts = F.filter(F.split(path, "/"), lambda part: part != "")
+    named = lambda kind: lambda x: F.concat(F.lit(kind), x)
     return F.array_sort(F.array_distinct(F.filter(F.concat(
-        F.array(F.concat(F.lit("top "), F.element_at(labels, -1)), F.concat(F.lit("domain "), F.array_join(F.slice(F.reverse(labels), 1, 2), ".")),
-                F.concat(F.lit("first "), F.element_at(labels, 1))),
-        F.transform(F.slice(parts, 1, 5), lambda p: F.concat(F.lit("path "), p))), lambda t: t.isNotNull())))
+        F.array(domain(1), domain(2)), F.transform(labels, named("label ")), F.transform(parts, named("path "))), lambda t: t.isNotNull())))
+
+
+def _telling_tokens(urls: DataFrame, least: float) -> DataFrame:
+    """tokens and telling, those of them that rules are mined from, for each set of tokens in urls(tokens).
+
+    A token counts if at least `least` URLs hold it. Of tokens that stand in the same
+    URLs the first one speaks for all, since any combination of them says the same;
+    so long paths that occur often don't multiply the combinations.
+    """
+    sets = urls.groupBy("tokens").agg(F.count("*").alias("n"))
+    held = sets.select("tokens", "n", F.xxhash64("tokens").alias("mark"), F.explode("tokens").alias("token"))
+    frequent = held.groupBy("token").agg(F.sum("n").alias("n"), F.count("*").alias("sets"), F.bit_xor("mark").alias("marks")).where(F.col("n") >= least)
+    telling = materialize(frequent.groupBy("n", "sets", "marks").agg(F.min("token").alias("token")).select("token"))
+    return held.join(telling, "token").groupBy("tokens").agg(F.collect_list("token").alias("telling"))
 
 
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """rule_tokens of every combination that goes along with labelled(tokens, bad)."""
-    urls = labelled.where("bad IS NOT NULL").select(
-        F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
-    urls = materialize(urls)
+    urls = materialize(labelled.where("bad IS NOT NULL").select("tokens", "bad"))
     n = urls.count()
     if n < LEAST_URLS:
         return labelled.sparkSession.createDataFrame([], "rule_tokens array<string>")
-    model = FPGrowth(itemsCol="items", minSupport=max(support, LEAST_URLS / n), minConfidence=confidence).fit(urls)
+    support = max(support, LEAST_URLS / n)
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
+    items = materialize(urls.join(_telling_tokens(urls, support * n), "tokens").select(F.concat("telling", label).alias("items")))
+    # URLs without a telling token hold no combination; the support still refers to all.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support * n / max(items.count(), 1)), minConfidence=confidence).fit(items)
     return model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(F.col("antecedent").alias("rule_tokens"))
 
 

@@ -38,5 +38,17 @@ def test_mined_rules(spark):
     assert got == {i: bad for i, (_, bad) in enumerate(urls)}
 
 
+def test_any_label_or_path_part_teaches(spark):
+    """Invented: a label inside the host, a deep path part and one with a digit mark bad pages; long paths recur."""
+    deep = "/".join(f"part{i}" for i in range(30))
+    urls = [(f"http://www.casino-win.s{i}.org/p{i}", True) for i in range(60)] + [(f"http://a{i}.org/b/c/d/e/f{i}/pills", True) for i in range(60)]
+    urls += [(f"http://b{i}.org/top10/{i}", True) for i in range(60)] + [(f"http://www.s{i}.org/b/c/d/e/{i}", False) for i in range(200)]
+    urls += [(f"http://long.org/{deep}", False)] * 60
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id bigint, url string")
+    labels = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(urls)], "page_id bigint, bad boolean")
+    got = {r["page_id"]: r["verdict"] == "block" for r in judge_urls(pages, labels, ()).collect()}
+    assert got == {i: bad for i, (_, bad) in enumerate(urls)}
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id bigint, url string"), spark.createDataFrame([], "page_id bigint, bad boolean")).count() == 0
