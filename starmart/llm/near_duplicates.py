@@ -4,13 +4,14 @@ Two documents are linked when the Jaccard similarity of their sets of word
 shingles reaches a threshold; linked documents form groups.
 
 1.  Each text becomes a set of hashed shingles and a signature: for each of
-    CHUNKS x WIDTH hash functions, eight bits of the smallest value over the set.
+    CHUNKS x WIDTH hash functions, 16 bits of the smallest value over the set.
     Documents with equal sets become one class.
 2.  Signatures are cut into CHUNKS chunks of WIDTH symbols. For every symbol of a
     chunk, the rest of the chunk is an index key, so two signatures with at most
     one difference in some chunk share a key. By the pigeonhole principle that
-    holds for every pair within 2 x CHUNKS - 1 differences; a pair at similarity
-    0.8 shares no key with odds of one in a million.
+    holds for every pair within RADIUS = 2 x CHUNKS - 1 differences. A pair at a
+    similarity of exactly 0.8 has more than that with odds of 1 in 50,000, and far
+    smaller ones above 0.8.
 3.  Under each key every class is first paired with the smallest one. Pairs within
     RADIUS differences join classes into clusters. Under keys that still hold
     several clusters, all pairs of classes from different ones are compared too.
@@ -33,8 +34,10 @@ from starmart.llm.memory import give_back
 from starmart.llm.tables import materialize, read, shuffle_partitions
 from starmart.llm.wordhash import distinct, mix, shingles, word_hashes
 
-CHUNKS, WIDTH = 13, 6
-RADIUS = 33
+CHUNKS, WIDTH = 17, 5
+RADIUS = 2 * CHUNKS - 1
+#: An odd factor that spreads the symbols of a key over 64 bits.
+KEY_FACTOR = 0x5851F42D4C957F2D
 BLOCK = 512
 SHARED = 128
 
@@ -85,14 +88,14 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, int]]:
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, classes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-        signatures = np.zeros((len(batch), CHUNKS * WIDTH), np.uint8)
+        signatures = np.zeros((len(batch), CHUNKS * WIDTH), np.uint16)
         for row, found, label in _sets(batch["text"], words):
             sizes[row], classes[row] = len(found), label
             low = np.full(CHUNKS * WIDTH, 2**32 - 1, np.uint32)
             for at in range(0, len(found), 4096):
                 part = found[at : at + 4096].astype(np.uint32)
                 np.minimum(low, ((part ^ _FLIP) * _TIMES).min(1), out=low)
-            signatures[row] = (low * np.uint32(0x9E3779B1)) >> np.uint32(24)
+            signatures[row] = (low * np.uint32(0x9E3779B1)) >> np.uint32(16)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["key"], sizes, classes, _binary(signatures)],
             ["doc_id", "key", "n_shingles", "class", "signature"])
@@ -100,13 +103,14 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
-    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows.tobytes())])
+    width = rows.shape[1] * rows.itemsize
+    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows.tobytes())])
     return fixed.cast(pa.binary())
 
 
 def _symbols(signatures: pa.Array) -> np.ndarray:
     joined = b"".join(signatures.to_pylist())
-    return np.frombuffer(joined, np.uint8).reshape(-1, CHUNKS * WIDTH)
+    return np.frombuffer(joined, np.uint16).reshape(-1, CHUNKS * WIDTH)
 
 
 def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +122,7 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys[:, :, skipped] = np.arange(CHUNKS) * WIDTH + skipped
             for at in range(WIDTH):
                 if at != skipped:
-                    keys[:, :, skipped] = keys[:, :, skipped] * 256 + chunks[:, :, at]
+                    keys[:, :, skipped] = keys[:, :, skipped] * KEY_FACTOR + chunks[:, :, at]
         ends = np.arange(len(batch) + 1, dtype=np.int32) * (CHUNKS * WIDTH)
         yield pa.RecordBatch.from_arrays(
             [batch["class"], pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1)))], ["class", "keys"])
@@ -134,8 +138,11 @@ def _clusters(classes: DataFrame) -> DataFrame:
     """(class, key, cluster) of the classes with a near signature."""
     keys = classes.select("class", "signature").mapInArrow(_index_keys, "class bigint, keys array<bigint>")
     keys = keys.select("class", F.explode("keys").alias("index_key"))
-    first = F.min("class").over(Window.partitionBy("index_key"))
-    pairs = keys.select(F.col("class").alias("a"), first.alias("b")).where("a <> b").distinct()
+    # A passage that very many texts share puts them all under one key, so no task holds a whole key:
+    # its smallest class is found by partial minima, and the join may split it.
+    lowest = materialize(keys.groupBy("index_key").agg(F.min("class").alias("b"), F.max("class").alias("last"))
+                         .where("b < last").drop("last"))
+    pairs = keys.join(lowest, "index_key").select(F.col("class").alias("a"), "b").where("a <> b").distinct()
     signatures = classes.select("class", "signature")
     near = (pairs.join(signatures.withColumnRenamed("class", "a"), "a")
             .join(signatures.select(F.col("class").alias("b"), F.col("signature").alias("other")), "b")

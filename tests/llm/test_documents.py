@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from array import array
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,26 @@ def test_clusters_cut_into_blocks(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: expected[i] for i, *_ in rows}
 
 
+def packed(symbols: list[int]) -> bytearray:
+    return bytearray(array("H", symbols).tobytes())
+
+
+def test_every_pair_within_the_radius_meets(spark):
+    """Invented signatures: each pair differs in exactly RADIUS symbols, dealt so that only one chunk has fewer than two."""
+    rnd, rows = random.Random(8), []
+    chunks, width = near_duplicates.CHUNKS, near_duplicates.WIDTH
+    for k in range(60):
+        signature = [rnd.randrange(2**16) for _ in range(chunks * width)]
+        near = list(signature)
+        for chunk in range(chunks):
+            for at in rnd.sample(range(width), 1 if chunk == k % chunks else 2):
+                near[chunk * width + at] ^= 1
+        assert sum(a != b for a, b in zip(signature, near)) == near_duplicates.RADIUS
+        rows += [(2 * k, 2 * k, packed(signature)), (2 * k + 1, 2 * k + 1, packed(near))]
+    classes = spark.createDataFrame(rows, "class bigint, key bigint, signature binary")
+    assert {r["class"]: r["cluster"] for r in near_duplicates._clusters(classes).collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_near_classes_behind_an_unlike_one(spark, monkeypatch):
     """Invented signatures: all share their first chunk, 2k and 2k + 1 are near each other, and 1 is near none."""
     rnd, rows = random.Random(5), []
@@ -72,8 +93,8 @@ def test_near_classes_behind_an_unlike_one(spark, monkeypatch):
         signature = start + [rnd.randrange(256) for _ in range(size - width)]
         # Two differences in every other chunk leave the first one as the only key in common.
         near = [s ^ (i >= width and i % width < 2) for i, s in enumerate(signature)]
-        rows += [(2 * k, 2 * k, bytearray(signature)), (2 * k + 1, 2 * k + 1, bytearray(near))]
-    rows.append((1, 1, bytearray(start + [rnd.randrange(256) for _ in range(size - width)])))
+        rows += [(2 * k, 2 * k, packed(signature)), (2 * k + 1, 2 * k + 1, packed(near))]
+    rows.append((1, 1, packed(start + [rnd.randrange(256) for _ in range(size - width)])))
     classes = spark.createDataFrame(rows, "class bigint, key bigint, signature binary")
     for block in (near_duplicates.BLOCK, 4):
         monkeypatch.setattr(near_duplicates, "BLOCK", block)
