@@ -142,29 +142,32 @@ def _clusters(classes: DataFrame) -> DataFrame:
     # its smallest class is found by partial minima, and the join may split it.
     lowest = materialize(keys.groupBy("index_key").agg(F.min("class").alias("b"), F.max("class").alias("last"))
                          .where("b < last").drop("last"))
-    pairs = keys.join(lowest, "index_key").select(F.col("class").alias("a"), "b").where("a <> b").distinct()
+    # Most keys stand for one class only; from here on just the others are kept.
+    shared = materialize(keys.join(lowest, "index_key"))
+    pairs = shared.select(F.col("class").alias("a"), "b").where("a <> b").distinct()
     signatures = classes.select("class", "signature")
     near = (pairs.join(signatures.withColumnRenamed("class", "a"), "a")
             .join(signatures.select(F.col("class").alias("b"), F.col("signature").alias("other")), "b")
             .mapInArrow(_near, "a bigint, b bigint"))
     stars = connected_components(near)
-    links = materialize(_links_between(classes, stars))
+    links = materialize(_links_between(classes, stars, shared.select("class", "index_key")))
     if not links.isEmpty():
         stars = connected_components(links.unionAll(stars.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     clusters = stars.select(F.col("node").alias("class"), F.col("root").alias("cluster"))
     return materialize(clusters.join(classes.select("class", "key"), "class"))
 
 
-def _links_between(classes: DataFrame, stars: DataFrame) -> DataFrame:
+def _links_between(classes: DataFrame, stars: DataFrame, shared: DataFrame) -> DataFrame:
     """Links (a, b) between the roots of clusters that have near classes under a common key.
 
+    shared holds (class, index_key) for every key that several classes have.
+
     Classes outside a key's largest cluster meet all classes of the key. Where these
     are many, both are cut into parts, and each part of the one meets each of the other.
     """
     rooted = materialize(classes.select("class", "signature").join(stars.withColumnRenamed("node", "class"), "class", "left")
                          .withColumn("root", F.coalesce("root", "class")))
-    keys = rooted.select("class", "root", "signature").mapInArrow(_rooted_keys, "class bigint, root bigint, keys array<bigint>")
-    keys = keys.select("class", "root", F.explode("keys").alias("index_key"))
+    keys = shared.join(rooted.select("class", "root"), "class")
     # Two classes alone under a key have been compared.
     mixed = (keys.groupBy("index_key", "root").agg(F.count("*").alias("n")).groupBy("index_key")
              .agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main")).where("size > 2 AND size > main.n"))
@@ -180,12 +183,6 @@ def _links_between(classes: DataFrame, stars: DataFrame) -> DataFrame:
             .groupBy("bin").applyInArrow(_near_roots, "a bigint, b bigint").distinct())
 
 
-def _rooted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = next(_index_keys(iter([batch])))["keys"]
-        yield pa.RecordBatch.from_arrays([batch["class"], batch["root"], keys], ["class", "root", "keys"])
-
-
 def _near_roots(table: pa.Table) -> pa.Table:
     """The pairs of roots that have near classes under the same key and block."""
     table = table.sort_by([("index_key", "ascending"), ("block", "ascending")])
