@@ -54,12 +54,13 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.002) -> DataFrame:
     """All sets of 1 to 3 products contained in at least min_support of the baskets.
 
     The threshold compares whole numbers (orders * 10^6 >= support * 10^6 * n)
-    so a set exactly at the threshold qualifies without rounding error.
+    so a set exactly at the threshold qualifies without rounding error. The right
+    side is multiplied in Python, as it outgrows a 32-bit column at a million baskets.
     """
     b = materialize(baskets(fact))
     n = b.select("order_id").distinct().count()
     scale = 1_000_000
-    need = F.col("orders") * scale >= F.lit(round(min_support * scale)) * F.lit(n)
+    need = F.col("orders") * scale >= F.lit(round(min_support * scale) * n)
 
     singles = _item_counts(b).where(need)
     kept = b.join(singles.select("product_id"), "product_id", "left_semi")

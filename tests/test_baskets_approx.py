@@ -40,6 +40,14 @@ def test_itemset_subsets_are_listed_with_at_least_as_many_orders(spark, tables):
             assert sub in rows and rows[sub] >= orders
 
 
+def test_support_threshold_beyond_32_bits(spark):
+    from starmart.operators import baskets
+
+    fact = spark.range(2200).selectExpr("id AS order_id", "7L AS product_id")
+    sets = baskets.frequent_itemsets(fact, min_support=1.0)
+    assert [tuple(r) for r in sets.collect()] == [([7], 1, 2200, 1.0)]
+
+
 def test_distinct_customer_estimates_within_five_percent(spark, tables):
     folder, con = tables
     exact = {(r[0], r[1], r[2]): r[3] for r in
