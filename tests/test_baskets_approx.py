@@ -48,6 +48,14 @@ def test_support_threshold_beyond_32_bits(spark):
     assert [tuple(r) for r in sets.collect()] == [([7], 1, 2200, 1.0)]
 
 
+def test_rules_from_a_threshold_beyond_32_bits(spark):
+    from starmart.operators import baskets
+
+    fact = spark.range(4400).selectExpr("id DIV 2 AS order_id", "id % 2 AS product_id")
+    rules = baskets.association_rules(baskets.frequent_itemsets(fact, min_support=1.0)).collect()
+    assert sorted(tuple(r) for r in rules) == [([0], 1, 1.0, 1.0, 1.0), ([1], 0, 1.0, 1.0, 1.0)]
+
+
 def test_distinct_customer_estimates_within_five_percent(spark, tables):
     folder, con = tables
     exact = {(r[0], r[1], r[2]): r[3] for r in
