@@ -24,3 +24,12 @@ def test_many_lines_get_as_many_tasks_as_they_need(spark):
     assert dealt.selectExpr("order_id", "spark_partition_id() AS p").distinct().count() == 333
     assert dealt.rdd.getNumPartitions() == 100 and dealt.count() == 997
     assert "REPARTITION" not in physical_plan(facts.dealt_by_order(lines, lines_per_task=500))
+
+
+def test_supplier_report_over_dealt_lines(spark):
+    s = read_staging(spark, data_dir("sf0.001"))
+    dealt = facts.dealt_by_order(s.order_details, lines_per_task=200)
+    assert "REPARTITION_BY_NUM" in physical_plan(dealt)
+    got, want = (reports.revenue_by_supplier_country(facts.order_line_fact(lines, s.orders, s.products), s.suppliers).collect()
+                 for lines in (dealt, s.order_details))
+    assert got == want and got
