@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions.money import whole_units
+from starmart.operators.baskets import bounded_broadcast
+from starmart.sources.tables import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -88,8 +90,9 @@ def fact_relations(fact: DataFrame, star) -> list[tuple]:
 def foreign_key_violations(relations: list[tuple]) -> DataFrame:
     """As orphans, for many relations at once.
 
-    Each child table is read once and emits all its references; one join with the
-    keys of all parents leaves those that are missing.
+    Each child table emits all its references at once. The missing values are found
+    first, among distinct ones, so a value that very many rows hold is compared once;
+    the references are then only looked up among the missing values.
     """
     children: dict[int, tuple[DataFrame, list]] = {}
     for child, fk, _, _, relation in relations:
@@ -100,8 +103,10 @@ def foreign_key_violations(relations: list[tuple]) -> DataFrame:
         .select("_r.relation", "child_key", "_r.missing_value") for child, held in children.values()])
     keys = _union([parent.select(F.lit(relation).alias("relation"), F.col(pk).cast("bigint").alias("missing_value"))
                    for _, _, parent, pk, relation in relations])
-    return (references.where("missing_value IS NOT NULL")
-            .join(keys, ["relation", "missing_value"], "left_anti").distinct()
+    references = references.where("missing_value IS NOT NULL")
+    unknown = materialize(references.select("relation", "missing_value").distinct()
+                          .join(keys, ["relation", "missing_value"], "left_anti"))
+    return (references.join(bounded_broadcast(unknown), ["relation", "missing_value"], "left_semi").distinct()
             .select("relation", "child_key", "missing_value"))
 
 

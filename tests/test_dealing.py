@@ -33,3 +33,10 @@ def test_supplier_report_over_dealt_lines(spark):
     got, want = (reports.revenue_by_supplier_country(facts.order_line_fact(lines, s.orders, s.products), s.suppliers).collect()
                  for lines in (dealt, s.order_details))
     assert got == want and got
+
+
+def test_missing_references_are_found_among_distinct_values(spark):
+    child = spark.range(100).selectExpr("id", "IF(id < 3, 9L, 1L) AS ref")
+    found = quality.foreign_key_violations([(child, "ref", spark.range(5), "id", "child.ref")])
+    assert sorted(tuple(r) for r in found.collect()) == [("child.ref", i, 9) for i in range(3)]
+    assert "SortMergeJoin" not in physical_plan(found)
