@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.facts import dealt_by_order
 from starmart.sources.tables import materialize
 
 # Broadcast a candidate table only while it holds at most this many rows.
@@ -44,7 +45,7 @@ def pair_counts(fact: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered product pairs bought together in at least min_orders baskets."""
     b = materialize(baskets(fact))
     frequent = _item_counts(b).where(F.col("orders") >= min_orders).select("product_id")
-    kept = b.join(frequent, "product_id", "left_semi")
+    kept = dealt_by_order(b.join(frequent, "product_id", "left_semi"), at_most=b.count())
     counts = _pairs(kept).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
     return counts.where(F.col("orders") >= min_orders).select(
         F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders")
@@ -63,7 +64,7 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.002) -> DataFrame:
     need = F.col("orders") * scale >= F.lit(round(min_support * scale) * n)
 
     singles = _item_counts(b).where(need)
-    kept = b.join(singles.select("product_id"), "product_id", "left_semi")
+    kept = dealt_by_order(b.join(singles.select("product_id"), "product_id", "left_semi"), at_most=b.count())
     pairs = _pairs(kept)
     # Frequent pairs are few (at most the pair incidences divided by the
     # threshold) and are read three times: count them once into a table.

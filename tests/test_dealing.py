@@ -40,3 +40,10 @@ def test_missing_references_are_found_among_distinct_values(spark):
     found = quality.foreign_key_violations([(child, "ref", spark.range(5), "id", "child.ref")])
     assert sorted(tuple(r) for r in found.collect()) == [("child.ref", i, 9) for i in range(3)]
     assert "SortMergeJoin" not in physical_plan(found)
+
+
+def test_pairs_are_formed_in_tasks_of_bounded_size(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(baskets, "dealt_by_order", lambda rows, at_most: asked.append(at_most) or facts.dealt_by_order(rows, at_most, 2))
+    fact = spark.range(20).selectExpr("id DIV 2 AS order_id", "id % 2 AS product_id")
+    assert [tuple(r) for r in baskets.pair_counts(fact).collect()] == [(0, 1, 10)] and asked == [20]
