@@ -320,10 +320,11 @@ def employee_customer_reach(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per employee and calendar year: distinct orders, customers and customer countries served.
 
     Customers unknown to the customer dimension still count as customers;
-    countries count only known, non-NULL country texts.
+    countries count only known, non-NULL country texts. An order's lines say the same
+    here, so it is reduced to one row before the customers are looked up.
     """
     rows = fact.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", "order_id", "customer_id", F.year("order_date").cast("bigint").alias("year")) \
+        "employee_id", "order_id", "customer_id", F.year("order_date").cast("bigint").alias("year")).distinct() \
         .join(customers.select("customer_id", "country"), "customer_id", "left")
     return rows.groupBy("employee_id", "year").agg(
         F.countDistinct("order_id").alias("orders"),

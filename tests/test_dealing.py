@@ -47,3 +47,13 @@ def test_pairs_are_formed_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(baskets, "dealt_by_order", lambda rows, at_most: asked.append(at_most) or facts.dealt_by_order(rows, at_most, 2))
     fact = spark.range(20).selectExpr("id DIV 2 AS order_id", "id % 2 AS product_id")
     assert [tuple(r) for r in baskets.pair_counts(fact).collect()] == [(0, 1, 10)] and asked == [20]
+
+
+def test_reach_looks_up_customers_once_per_order(spark):
+    fact = spark.range(12).selectExpr("1L AS employee_id", "id DIV 6 AS order_id", "id DIV 6 AS customer_id",
+                                      "timestamp_ntz'2024-01-01 00:00:00' AS order_date")
+    customers = spark.range(2).selectExpr("id AS customer_id", "'x' AS country")
+    reach = reports.employee_customer_reach(fact, customers)
+    assert [tuple(r) for r in reach.collect()] == [(1, 2024, 2, 2, 1)]
+    below_join = physical_plan(reach).split("Join", 1)[1]
+    assert "HashAggregate" in below_join
