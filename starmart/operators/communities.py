@@ -24,6 +24,7 @@ def product_links(fact: DataFrame, least_orders: int = 5, least_lift: float = 2.
     # Decimals keep the products of three counts exact.
     exact = lambda c: F.col(c).cast("decimal(12,0)")
     linked = pairs.where(exact("orders") * n >= F.lit(least_lift) * (exact("n_a") * exact("n_b"))).select("a", "b", F.col("orders").alias("weight"))
+    linked = materialize(linked)  # Read several times; the pairs are counted once.
     return linked.unionAll(linked.select("b", "a", "weight"))
 
 

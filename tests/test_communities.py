@@ -49,3 +49,11 @@ def test_planted_groups(spark):
 
 def test_no_links(spark):
     assert label_communities(spark.createDataFrame([], "a long, b long, weight long")).count() == 0
+
+
+def test_links_are_read_from_a_table(spark):
+    fact = spark.range(60).selectExpr("id DIV 2 AS order_id", "(id DIV 20) * 2 + id % 2 AS product_id")
+    links = product_links(fact)
+    assert sorted(tuple(r) for r in links.collect()) == [(0, 1, 10), (1, 0, 10), (2, 3, 10), (3, 2, 10), (4, 5, 10), (5, 4, 10)]
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
