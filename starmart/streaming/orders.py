@@ -1,7 +1,7 @@
 """Streaming jobs over arriving orders: matching them with their lines, and buying sessions.
 
 No watermark is set, so nothing is dropped for arriving late. Rows delivered twice
-count once: the ids seen so far are part of the checkpointed state.
+count once: what has arrived so far is part of the checkpointed state.
 """
 
 from __future__ import annotations
@@ -32,24 +32,38 @@ def read_stream(spark: SparkSession, folder: str, spec: S.TableSpec, files_per_b
 
 # Orders and lines ------------------------------------------------------------
 
-def matched_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line with its order, as soon as both have arrived; either may come first."""
-    waiting = lines.where("order_id IS NOT NULL").dropDuplicates(["order_detail_id"])
-    headers = orders.dropDuplicates(["order_id"]).select("order_id", *ORDER_COLUMNS)
-    return waiting.join(headers, "order_id").select(*LINE_COLUMNS, F.lit(True).alias("has_order"), *ORDER_COLUMNS)
+def append_matches(lines: DataFrame, orders: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each line with its order to the Parquet table, once both have arrived; either may come first.
 
-
-def append_matches(matches: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append matched lines to the Parquet table while the streams run.
-
-    Rows that still wait for their other side, and the progress of both streams, are in
-    the checkpoint; a query started again with it neither loses nor repeats a line.
+    Each micro-batch adds its rows to those kept in the checkpoint, and writes the
+    pairs that they complete under <table>/batch=<n>. A batch that is repeated after a stop
+    replaces its own folders with the same rows, so no line is lost or written twice.
+    What has arrived lies in files and is joined by order, so no task needs it in memory.
+    A micro-batch reads all of it once: few large batches cost less than many small ones.
     """
-    writer = (matches.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    headers = orders.select("order_id", *ORDER_COLUMNS)
+    rows = lines.where("order_id IS NOT NULL").select(*LINE_COLUMNS).unionByName(headers, allowMissingColumns=True)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = f"{checkpoint}/arrived"
+        write_table(batch, f"{arrived}/batch={batch_id}")
+        kept = batch.sparkSession.read.parquet(arrived).where(F.col("batch") <= batch_id).repartition("order_id")
+        of_lines, of_orders = (kept.where(f"order_detail_id IS {x}NULL") for x in ("NOT ", ""))
+        once = of_lines.groupBy("order_id", "order_detail_id").agg(
+            F.min("batch").alias("_line_came"), *[F.first(c).alias(c) for c in ("product_id", "quantity")])
+        header = of_orders.groupBy("order_id").agg(
+            F.min("batch").alias("_order_came"), *[F.first(c).alias(c) for c in ORDER_COLUMNS])
+        new = once.join(header, "order_id").where(F.greatest("_line_came", "_order_came") == batch_id)
+        write_table(new.select(*LINE_COLUMNS, F.lit(True).alias("has_order"), *ORDER_COLUMNS), f"{table}/batch={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_matches(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop("batch")
+
+
 def lines_with_and_without_orders(landed_lines: DataFrame, matches: DataFrame) -> DataFrame:
     """Every line that landed, once: the matched ones, and those whose order hasn't come, with NULLs."""
     alone = landed_lines.dropDuplicates(["order_detail_id"]).join(matches.select("order_detail_id"), "order_detail_id", "left_anti")
