@@ -14,16 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.facts import dealt_by_order
-from starmart.sources.tables import materialize
-
-# Broadcast a candidate table only while it holds at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """df marked for broadcast if a count shows it small, else df for a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
+from starmart.sources.tables import bounded_broadcast, materialize
 
 def baskets(fact: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of the fact."""

@@ -16,9 +16,12 @@ from starmart import schemas as S
 from starmart.functions.calendar import calendar_date, wall_clock_micros
 from starmart.operators import sequence as SQ
 from starmart.operators.dimensions import with_date_attributes
+from starmart.sources.tables import bounded_broadcast, materialize
 
 # Time given to a staged row when it opens a change log.
 HISTORY_START = "2019-01-01 00:00:00"
+# A row is compared with this many versions of its key before the history is cut into spans.
+MANY_VERSIONS = 32
 
 
 # Type 0 --------------------------------------------------------------------
@@ -131,26 +134,52 @@ def versions(log: DataFrame, key: str, attrs: list[str]) -> DataFrame:
                       F.col("valid_to").isNull().alias("is_current"), *attrs)
 
 
+def with_spans(rows: DataFrame, history: DataFrame, key: str, ts_col: str,
+               many: int = MANY_VERSIONS) -> tuple[DataFrame, DataFrame]:
+    """rows and history with _span, such that a row's version in force has the row's span too.
+
+    The history of a key with more than `many` versions is cut into as many equal spans
+    of time as it has versions, and a version is listed in each span that it touches: at
+    most twice as many rows. So neither the versions that a row is compared with nor the
+    rows that share a join key grow with the history. Other keys have one span.
+    """
+    at = wall_clock_micros
+    cut = history.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(at(F.col("valid_from"))).alias("_first"),
+                                   F.max(at(F.col("valid_from"))).alias("_last")).where(F.col("_n") > many)
+    cut = bounded_broadcast(materialize(cut.select(
+        F.col(key).alias("_ck"), "_n", "_first", F.expr("greatest(1, (_last - _first) DIV _n)").alias("_width"))))
+
+    def span(ts: Column) -> Column:
+        return F.least(F.floor((at(ts) - F.col("_first")) / F.col("_width")), F.col("_n"))
+
+    placed = rows.join(cut, F.col(key) == F.col("_ck"), "left").withColumn("_span", F.coalesce(span(F.col(ts_col)), F.lit(0)))
+    until = F.coalesce(span(F.col("valid_to")), F.col("_n"))
+    touched = F.when(F.col("_n").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(span(F.col("valid_from")), until))
+    listed = history.join(cut, F.col(key) == F.col("_ck"), "left").withColumn("_span", F.explode(touched))
+    own = ["_ck", "_n", "_first", "_width"]
+    return placed.drop(*own), listed.drop(*own)
+
+
 def in_force(rows: DataFrame, history: DataFrame, key: str, ts_col: str, keep_unmatched: bool,
              take: list[str]) -> DataFrame:
     """Attach to each row the version of its key in force at ts_col, as _h_<column>.
 
     valid_from <= ts < valid_to, an open valid_to counting as unbounded. An
-    equi-join on the key with the interval as join condition; a hot key is
-    split by adaptive skew-join handling.
+    equi-join on the key and a span of time, with the interval as join condition.
     """
-    h = history.select(F.col(key).alias("_hk"), F.col("valid_from").alias("_vf"),
+    rows, history = with_spans(rows, history.select(key, "valid_from", "valid_to", *take), key, ts_col)
+    h = history.select(F.col(key).alias("_hk"), F.col("_span").alias("_hs"), F.col("valid_from").alias("_vf"),
                        F.col("valid_to").alias("_vt"), *[F.col(c).alias("_h_" + c) for c in take])
-    cond = ((F.col(key) == F.col("_hk")) & (F.col("_vf") <= F.col(ts_col))
+    cond = ((F.col(key) == F.col("_hk")) & (F.col("_span") == F.col("_hs")) & (F.col("_vf") <= F.col(ts_col))
             & (F.col("_vt").isNull() | (F.col(ts_col) < F.col("_vt"))))
     joined = rows.join(h, cond, "left" if keep_unmatched else "inner")
-    return joined.drop("_hk", "_vf", "_vt")
+    return joined.drop("_hk", "_hs", "_vf", "_vt", "_span")
 
 
 def in_force_by_scan(rows: DataFrame, history: DataFrame, key: str, ts_col: str, take: list[str]) -> DataFrame:
     """As in_force with keep_unmatched, for keys with many versions and many rows.
 
-    in_force compares each row with every version of its key. Here versions and rows
+    in_force lists the versions of such keys once per span of time. Here versions and rows
     stand in one ordering by key and time, and a single scan hands each row the
     version before it, across block borders too. Rows without a key or time have no
     version and stay out of the scan.

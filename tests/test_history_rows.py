@@ -70,3 +70,20 @@ def test_scan_agrees_with_the_lookup_for_a_key_with_many_versions(spark):
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert "_kind" not in want.columns and got.where("_h_version > 2000").count() > 100
+
+
+def test_rows_meet_few_versions_of_a_key_with_a_long_history(spark):
+    # Key 1 has 400 versions, one a minute but for a long gap; key 2 has one. Times before and after all of them too.
+    minute = "timestampadd(MINUTE, {}, timestamp_ntz'2024-01-01 00:00:00')"
+    history = spark.range(400).selectExpr(
+        "1L AS k", "id + 1 AS version", minute.format("id + IF(id < 300, 0, 90000)") + " AS valid_from",
+        "IF(id < 399, " + minute.format("id + 1 + IF(id + 1 < 300, 0, 90000)") + ", NULL) AS valid_to")
+    history = history.unionAll(spark.sql("SELECT 2L, 1L, timestamp_ntz'2024-01-01 00:00:00', CAST(NULL AS timestamp_ntz)"))
+    rows = spark.range(-50, 450).selectExpr("id", "explode(array(1L, 2L, 3L, NULL)) AS k", minute.format("id + IF(id < 310, 0, 90000)") + " AS at")
+    got = H.in_force(rows, history, "k", "at", True, ["version"]).select("id", "k", "_h_version").collect()
+    version = lambda i, k: {1: min(i, 299 if i < 310 else 399) + 1, 2: 1}.get(k) if i >= 0 else None
+    assert {(r.id, r.k): r._h_version for r in got} == {(i, k): version(i, k) for i in range(-50, 450) for k in (1, 2, 3, None)}
+    assert len(got) == 2000
+    placed, listed = H.with_spans(rows, history, "k", "at")
+    assert placed.join(listed, ["k", "_span"]).where("k = 1").count() < 500 * 400 / 2
+    assert listed.count() <= 2 * history.count()
