@@ -89,3 +89,20 @@ def test_recommendations_equal_brute_force_scoring_of_the_factors(spark):
             assert abs(sc - scores[ids.index([i for i in ids if item_of[i] == p][0])]) <= 1e-4
             assert sc >= kth - 1e-4
         assert len(have) == len(want)
+
+
+def test_best_items_of_several_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(AN, "CUSTOMERS_AT_ONCE", 20)
+    monkeypatch.setattr(AN, "PRODUCTS_AT_ONCE", 400)
+    draw = np.random.default_rng(5)
+    users, items = draw.random((50, 6)).astype(np.float32), (draw.random((1500, 6)) * draw.lognormal(0, 1, (1500, 1))).astype(np.float32)
+    users[7] = 0
+    factors = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>") for m in (users, items)]
+    scores, got = users @ items.T, {}
+    for r in AN.best_items(*factors, 10).orderBy("_u", "rank").collect():
+        got.setdefault(r["_u"], []).append((r["rank"], r["_i"], r["score"]))
+    assert len(got) == 50
+    for u, rows in got.items():
+        assert [r[0] for r in rows] == list(range(1, 11)) and len({r[1] for r in rows}) == 10
+        assert np.allclose([r[2] for r in rows], np.sort(scores[u])[::-1][:10], rtol=1e-5)
+        assert np.allclose([r[2] for r in rows], scores[u][[r[1] for r in rows]], rtol=1e-5)
