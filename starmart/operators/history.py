@@ -112,26 +112,29 @@ def versions(log: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 
     A key's log is ordered by (changed_at, change_id); its staged row sorts
     first on a tie. A log row opens a version when any attribute differs from
-    the previous log row (NULL equal to NULL). All scans run block-wise over
-    the global log order, so one key with a long history does not hold up one
-    task.
+    the previous log row (NULL equal to NULL). The log is put in order once and
+    scanned block-wise, so one key with a long history does not hold up one
+    task. Rows without a key have no versions.
     """
-    def order(sign: int) -> list[Column]:
-        return [sign * F.col(key), sign * wall_clock_micros(F.col("changed_at")),
-                sign * F.col("_src"), sign * F.coalesce(F.col("change_id"), F.lit(0))]
-
-    prev = SQ.previous_values(log, order(1), [key, *attrs], prefix="_p_")
+    order = [F.col(key), wall_clock_micros(F.col("changed_at")), F.col("_src"), F.coalesce(F.col("change_id"), F.lit(0))]
+    prev = SQ.previous_values(log.where(F.col(key).isNotNull()), order, [key, *attrs], prefix="_p_", keep_blocks=True)
     opens = F.col("_p_" + key).isNull() | (F.col("_p_" + key) != F.col(key)) | _differs(attrs, "_p_")
-    starts = prev.where(opens).select(key, "changed_at", "_src", "change_id", *attrs)
-    # One reversed pass gives each start the next start of its key (valid_to)
-    # and its position from the end; a key's versions count down from its
-    # last start, so version = (key's greatest reversed position) - own + 1.
-    nxt = SQ.previous_values(starts, order(-1), [key, "changed_at"], prefix="_n_", number_as="_rev")
-    nxt = nxt.withColumn("valid_to", F.when(F.col("_n_" + key) == F.col(key), F.col("_n_changed_at")))
-    last = nxt.groupBy(key).agg(F.max("_rev").alias("_top"))
-    out = nxt.join(last, key).withColumn("version", (F.col("_top") - F.col("_rev") + 1).cast("bigint"))
-    return out.select(key, "version", F.col("changed_at").alias("valid_from"), "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"), *attrs)
+    own = Window.partitionBy(SQ.BLOCK, key).orderBy(*order[1:])
+    starts = materialize(prev.where(opens).select(
+        SQ.BLOCK, key, "changed_at", *attrs, F.row_number().over(own).alias("_at"),
+        F.lead(F.struct("changed_at")).over(own).alias("_next")))
+    # A key can go on from block to block: its versions so far, and the start after each block.
+    ends = starts.groupBy(SQ.BLOCK).agg(F.min(F.struct(key, "_at", "changed_at")).alias("_first"),
+                                        F.max(F.struct(key, "_at")).alias("_last"))
+    blocks, same_key = Window.orderBy(SQ.BLOCK), Window.partitionBy(f"_last.{key}").orderBy(SQ.BLOCK)
+    ends = ends.withColumn("_so_far", F.struct(F.col(f"_last.{key}").alias(key), F.sum("_last._at").over(same_key).alias("n")))
+    carry = ends.select(SQ.BLOCK, F.lag("_so_far").over(blocks).alias("_before"), F.lead("_first").over(blocks).alias("_after"))
+    later = F.when(F.col(f"_after.{key}") == F.col(key), F.col("_after.changed_at"))
+    earlier = F.when(F.col(f"_before.{key}") == F.col(key), F.col("_before.n")).otherwise(0)
+    out = starts.join(F.broadcast(carry), SQ.BLOCK).withColumn(
+        "valid_to", F.when(F.col("_next").isNotNull(), F.col("_next.changed_at")).otherwise(later))
+    return out.select(key, (F.col("_at") + earlier).cast("bigint").alias("version"), F.col("changed_at").alias("valid_from"),
+                      "valid_to", F.col("valid_to").isNull().alias("is_current"), *attrs)
 
 
 def with_spans(rows: DataFrame, history: DataFrame, key: str, ts_col: str,

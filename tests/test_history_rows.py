@@ -87,3 +87,22 @@ def test_rows_meet_few_versions_of_a_key_with_a_long_history(spark):
     placed, listed = H.with_spans(rows, history, "k", "at")
     assert placed.join(listed, ["k", "_span"]).where("k = 1").count() < 500 * 400 / 2
     assert listed.count() <= 2 * history.count()
+
+
+def test_long_histories_are_put_in_order_once(spark, monkeypatch):
+    """Keys whose versions reach over several blocks, from a single ordering of the log."""
+    from starmart.operators import history, sequence
+
+    calls, assign = [], sequence.assign_blocks
+    monkeypatch.setattr(sequence, "assign_blocks", lambda df, keys, n=None: calls.append(1) or assign(df, keys, 7))
+    log = spark.sql("""SELECT if(id < 900, 5, id % 4) AS k, timestamp_ntz '2020-01-01' + make_dt_interval(0, id) AS changed_at,
+                       1 AS _src, id AS change_id, id DIV 3 % 2 AS v FROM range(1000)""")
+    want, last = {}, {}
+    for r in sorted(log.collect(), key=lambda r: r["change_id"]):
+        if last.get(r["k"]) != r["v"]:
+            want.setdefault(r["k"], []).append(r["changed_at"])
+        last[r["k"]] = r["v"]
+    got = {(r["k"], r["version"]): (r["valid_from"], r["valid_to"], r["is_current"]) for r in history.versions(log, "k", ["v"]).collect()}
+    assert got == {(k, i + 1): (at, ([*starts, None])[i + 1], i + 1 == len(starts))
+                   for k, starts in want.items() for i, at in enumerate(starts)}
+    assert len(calls) == 1
