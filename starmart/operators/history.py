@@ -203,14 +203,16 @@ def in_force_by_scan(rows: DataFrame, history: DataFrame, key: str, ts_col: str,
     return out.unionByName(rows.where(~placed), allowMissingColumns=True)
 
 
-def with_versions(rows: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Fact rows with customer_version, product_version, supplier_id and supplier_version at order_date.
+def with_versions(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                  suppliers: DataFrame) -> DataFrame:
+    """Lines with their order's columns and customer_version, product_version, supplier_id and supplier_version at order_date.
 
-    The supplier is that of the product version. Where no version is in force
+    The customer's version is looked up once per order, of which there are far fewer than
+    lines. The supplier is that of the product version. Where no version is in force
     the number is null and the row stays.
     """
-    rows = in_force(rows, customers, "customer_id", "order_date", True, ["version"])
-    rows = rows.withColumnRenamed("_h_version", "customer_version")
+    orders = in_force(orders, customers, "customer_id", "order_date", True, ["version"])
+    rows = lines.join(orders.withColumnRenamed("_h_version", "customer_version"), "order_id")
     rows = in_force(rows, products, "product_id", "order_date", True, ["version", "supplier_id"])
     rows = rows.withColumnsRenamed({"_h_version": "product_version", "_h_supplier_id": "supplier_id"})
     rows = in_force(rows, suppliers, "supplier_id", "order_date", True, ["version"])

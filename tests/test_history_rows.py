@@ -106,3 +106,19 @@ def test_long_histories_are_put_in_order_once(spark, monkeypatch):
     assert got == {(k, i + 1): (at, ([*starts, None])[i + 1], i + 1 == len(starts))
                    for k, starts in want.items() for i, at in enumerate(starts)}
     assert len(calls) == 1
+
+
+def test_customer_versions_are_looked_up_once_per_order(spark, monkeypatch):
+    from starmart.operators import history
+    from starmart.plans import jobs
+    from tests.conftest import data_dir
+
+    looked_up, plain = {}, history.in_force
+
+    def in_force(rows, hist, key, *rest):
+        looked_up[key] = rows.count()
+        return plain(rows, hist, key, *rest)
+
+    monkeypatch.setattr(history, "in_force", in_force)
+    lines = jobs.versioned_order_fact(spark, data_dir("sf0.001")).count()
+    assert looked_up["customer_id"] < lines / 2 and looked_up["product_id"] == lines
