@@ -220,9 +220,10 @@ def delete_repeated_strings(documents: DataFrame) -> DataFrame:
     """
     mark = F.xxhash64("text").bitwiseAND((1 << 16) - 1).cast("int")
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
-    texts = documents.select(F.col("doc_id").cast("bigint"), key.alias("id"), mark.alias("mark"), "text")
+    texts = documents.select("doc_id", key.alias("id"), mark.alias("mark"), "text")
     found = _dictionary(texts)
-    # Both joins below read this one shuffle of the texts.
+    # All joins below read this one shuffle of the texts. Its columns must not be cast ones: the
+    # planner keeps the cast's alias in some copies of the plan only, which then differ.
     placed = texts.repartition(shuffle_partitions(documents.sparkSession), "id", "mark")
     open_ = found.where("NOT repeat").groupBy("id", "mark").agg(
         F.collect_set(F.struct("trigger", "crowded", "first", "last", "offset")).alias("phrases"))
@@ -234,7 +235,8 @@ def delete_repeated_strings(documents: DataFrame) -> DataFrame:
     if not found.where("crowded AND NOT repeat").isEmpty():
         runs = runs.unionAll(_crowded_strings(pieces.where("crowded")))
     runs = runs.groupBy("id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    return placed.hint("merge").join(runs, ["id", "mark"], "left").select("doc_id", "id", "mark", "text", "runs").mapInArrow(
+    return placed.hint("merge").join(runs, ["id", "mark"], "left").select(
+        F.col("doc_id").cast("bigint"), "id", "mark", "text", "runs").mapInArrow(
         _without_runs, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -55,6 +55,15 @@ def test_invented_texts(spark, monkeypatch, together):
     assert found(docs) == plain(rows)
 
 
+def test_texts_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "TOGETHER", 3)
+    left = delete_repeated_strings(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet"))
+    left.collect()
+    plan = left._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(shuffles) > 2 and sum("ReusedExchange" not in line for line in shuffles) == 1
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(1, text), (1, text), (2, text), (None, "n" * 50 + text), (None, "n" * 50 + text), (1, None)]
